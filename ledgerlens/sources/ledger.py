@@ -102,22 +102,44 @@ def staff_lookup(staff: DataFrame) -> DataFrame:
             .groupBy("k").agg(F.min_by("emp", F.struct("pri", "emp")).alias("emp")))
 
 
-def with_staff_key(df: DataFrame, lookup: DataFrame, src: str, dst: str) -> DataFrame:
-    """Add ``dst`` = staff key of the typed name in ``src`` (rule 6)."""
-    k = f"_{dst}_k"
-    e = f"_{dst}_e"
-    out = (df.withColumn(k, F.lower(collapse_spaces(src)))
-           .join(lookup.select(F.col("k").alias(k), F.col("emp").alias(e)), k, "left"))
-    return out.withColumn(dst, F.when(F.col(k).isNotNull(), F.coalesce(F.col(e), python_title(collapse_spaces(src))))
-                          ).drop(k, e)
+def staff_key_map(typed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Distinct typed names (column ``typed``) -> staff key (column ``key``), rule 6."""
+    norm = collapse_spaces("typed")
+    return (typed.where(F.col("typed").isNotNull()).distinct()
+            .withColumn("k", F.lower(norm))
+            .join(lookup, "k", "left")
+            .select("typed", F.when(F.col("k").isNotNull(), F.coalesce(F.col("emp"), python_title(norm)))
+                    .alias("key")))
+
+
+def with_staff_keys(df: DataFrame, lookup: DataFrame, pairs: list[tuple[str, str]],
+                    names_from: DataFrame | None = None) -> DataFrame:
+    """Add staff keys for typed-name columns: ``pairs`` = [(typed column, key column), ...].
+
+    The title-casing and alias matching run once per distinct spelling (a small table built from
+    ``names_from``, by default ``df`` itself; pass the raw table to keep the key map off a costly plan),
+    and rows get their key by an equi-join on the typed text, which AQE turns into a broadcast hash join.
+    """
+    src_df = df if names_from is None else names_from
+    typed = None
+    for src, _ in pairs:
+        part = src_df.select(F.col(src).alias("typed"))
+        typed = part if typed is None else typed.unionByName(part)
+    keys = staff_key_map(typed, lookup)
+    out = df
+    for src, dst in pairs:
+        out = out.join(keys.select(F.col("typed").alias(f"_{dst}_t"), F.col("key").alias(dst)),
+                       F.col(src) == F.col(f"_{dst}_t"), "left").drop(f"_{dst}_t")
+    return out
 
 
-def staff_key_expr_table(names: DataFrame, lookup: DataFrame, src: str = "name_text") -> DataFrame:
-    """Map a table of typed names to staff keys (column ``employee``)."""
-    return with_staff_key(names, lookup, src, "employee")
+def with_staff_key(df: DataFrame, lookup: DataFrame, src: str, dst: str) -> DataFrame:
+    """Add ``dst`` = staff key of the typed name in ``src`` (rule 6)."""
+    return with_staff_keys(df, lookup, [(src, dst)])
 
 
-def sale_view(raw_rows: DataFrame, branch_codes: DataFrame, lookup: DataFrame) -> DataFrame:
+def sale_view(raw_rows: DataFrame, branch_codes: DataFrame, lookup: DataFrame,
+              names_from: DataFrame | None = None) -> DataFrame:
     """Sale ledger rows with branch, channel, units, customer and staff keys."""
     codes = branch_codes.select(F.upper("code").alias("branch_code"), F.col("branch").alias("_b"),
                                 F.col("channel").alias("_c"), "qty_unit")
@@ -129,14 +151,13 @@ def sale_view(raw_rows: DataFrame, branch_codes: DataFrame, lookup: DataFrame) -
                      .otherwise(F.col("qty")))
          .withColumn("customer", digits_only("mobile"))
          .drop("_b", "_c"))
-    s = with_staff_key(s, lookup, "billed_by", "biller")
-    return with_staff_key(s, lookup, "given_by", "fetcher")
+    return with_staff_keys(s, lookup, [("billed_by", "biller"), ("given_by", "fetcher")], names_from)
 
 
-def purchase_view(raw_rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def purchase_view(raw_rows: DataFrame, lookup: DataFrame, names_from: DataFrame | None = None) -> DataFrame:
     """Purchase ledger rows with units per pack and the staff key of the entering person."""
     p = raw_rows.withColumn("f", one_if_zero("factor"))
-    return with_staff_key(p, lookup, "created_by", "entered_by")
+    return with_staff_keys(p, lookup, [("created_by", "entered_by")], names_from)
 
 
 @dataclass
@@ -151,17 +172,24 @@ class Ledger:
         return read_table(spark, self.data_dir, name)
 
 
-def build_ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """Lazy ledger view over the landed tables of ``data_dir``."""
+def build_ledger(spark: SparkSession, data_dir: str, manifest: DataFrame | None = None) -> Ledger:
+    """Lazy ledger view over the landed tables of ``data_dir``.
+
+    ``manifest`` may be a materialised manifest of both registers (see ``ledger``); it is then reused
+    instead of recomputing the upload statistics for each view.
+    """
     bills = read_table(spark, data_dir, "bill_lines")
     purch = read_table(spark, data_dir, "purchase_lines")
     codes = read_table(spark, data_dir, "branch_codes")
     lookup = staff_lookup(read_table(spark, data_dir, "staff"))
-    sm = upload_manifest(bills, "bill_date", SALE)
-    pm = upload_manifest(purch, "inv_date", PURCHASE)
-    sales = sale_view(ledger_rows(bills, sm, "bill_date"), codes, lookup)
-    purchases = purchase_view(ledger_rows(purch, pm, "inv_date"), lookup)
-    return Ledger(sales=sales, purchases=purchases, manifest=sm.unionByName(pm), data_dir=data_dir)
+    if manifest is None:
+        manifest = upload_manifest(bills, "bill_date", SALE).unionByName(
+            upload_manifest(purch, "inv_date", PURCHASE))
+    sm = manifest.where(F.col("register") == SALE)
+    pm = manifest.where(F.col("register") == PURCHASE)
+    sales = sale_view(ledger_rows(bills, sm, "bill_date"), codes, lookup, names_from=bills)
+    purchases = purchase_view(ledger_rows(purch, pm, "inv_date"), lookup, names_from=purch)
+    return Ledger(sales=sales, purchases=purchases, manifest=manifest, data_dir=data_dir)
 
 
 _LOCK = threading.Lock()
@@ -186,11 +214,12 @@ def ledger(spark: SparkSession, data_dir: str) -> Ledger:
             old = _CACHE.pop(old_key)
             for df in (old.sales, old.purchases, old.manifest):
                 df.unpersist()
-        led = build_ledger(spark, data_dir)
+        manifest = build_ledger(spark, data_dir).manifest.persist(StorageLevel.MEMORY_AND_DISK)
+        manifest.count()
+        led = build_ledger(spark, data_dir, manifest)
         led = Ledger(sales=led.sales.persist(StorageLevel.MEMORY_AND_DISK),
                      purchases=led.purchases.persist(StorageLevel.MEMORY_AND_DISK),
-                     manifest=led.manifest.persist(StorageLevel.MEMORY_AND_DISK),
-                     data_dir=data_dir)
+                     manifest=manifest, data_dir=data_dir)
         _CACHE[key] = led
         return led
 
