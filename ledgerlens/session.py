@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Local runs only: the driver JVM is the executor, so give it room (ignored when a cluster sets it).
+LOCAL_CONF = {"spark.driver.memory": "12g"}
+
 
 def get_session(master: str | None = None, shuffle_partitions: int | None = None,
                 app_name: str = "ledgerlens") -> SparkSession:
@@ -33,6 +36,9 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            for key, value in LOCAL_CONF.items():
+                builder = builder.config(key, value)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
@@ -62,3 +68,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return base.rstrip("/") + f"/{name}-{os.getpid()}-{os.urandom(4).hex()}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df, name: str, partition_by: list[str] | None = None):
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage (lost executors re-read the files instead of recomputing) and gives later plans a
+    plain Parquet scan with column pruning and filter pushdown instead of a deep plan tree.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back.select(*df.columns)

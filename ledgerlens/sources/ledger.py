@@ -22,13 +22,13 @@ from __future__ import annotations
 import threading
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
     UNRECOGNIZED_CHANNEL, branch_code, branch_label, collapse_spaces, digits_only, month_of, one_if_zero,
     python_title)
+from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table, table_version
 
 SALE = "sale"
@@ -197,10 +197,11 @@ _CACHE: dict = {}
 
 
 def ledger(spark: SparkSession, data_dir: str) -> Ledger:
-    """Ledger view of ``data_dir``, persisted once per session and table version.
+    """Ledger view of ``data_dir``, written once per session and table version.
 
-    Every report reads the same two views; persisting them (memory, spilling to disk) computes the upload
-    rules once. Lost blocks are recomputed from the lineage, so executor loss only costs time.
+    Every report reads the same two views. They are computed once and written as Parquet (partitioned by
+    month) under the session's checkpoint folder, then read back: reports get shallow plans with column
+    pruning and month pruning, and a lost executor re-reads files instead of recomputing the upload rules.
     Set ``ledgerlens.cacheLedger`` to false to get the plain lazy plan.
     """
     if spark.conf.get("ledgerlens.cacheLedger", "true").lower() != "true":
@@ -210,15 +211,10 @@ def ledger(spark: SparkSession, data_dir: str) -> Ledger:
         hit = _CACHE.get(key)
         if hit is not None:
             return hit
-        for old_key in [k for k in _CACHE if k[:2] == key[:2]]:
-            old = _CACHE.pop(old_key)
-            for df in (old.sales, old.purchases, old.manifest):
-                df.unpersist()
-        manifest = build_ledger(spark, data_dir).manifest.persist(StorageLevel.MEMORY_AND_DISK)
-        manifest.count()
+        manifest = materialize(build_ledger(spark, data_dir).manifest, "ledger-manifest")
         led = build_ledger(spark, data_dir, manifest)
-        led = Ledger(sales=led.sales.persist(StorageLevel.MEMORY_AND_DISK),
-                     purchases=led.purchases.persist(StorageLevel.MEMORY_AND_DISK),
+        led = Ledger(sales=materialize(led.sales, "ledger-sales", ["month"]),
+                     purchases=materialize(led.purchases, "ledger-purchases", ["month"]),
                      manifest=manifest, data_dir=data_dir)
         _CACHE[key] = led
         return led
