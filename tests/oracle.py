@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import glob
 import math
 import os
@@ -26,6 +27,8 @@ def _norm(v):
         return None
     if v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (list, dict)):
         try:
             v = v.item()

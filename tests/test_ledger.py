@@ -31,3 +31,21 @@ def test_manifest_statuses(spark, sf01):
     one_active = (led.manifest.where("status = 'active'").groupBy("register", "upload_month").count()
                   .where("count <> 1").count())
     assert one_active == 0
+
+
+def test_cross_month_rows(spark, sf01):
+    from ledgerlens.plans import ingest
+    assert_matches(ingest.cross_month_rows(spark, sf01), duck(sf01, with_ledger(ingest.CROSS_MONTH_ROWS_SQL)),
+                   ["register", "source_file", "row_month"], atol=1e-6)
+
+
+def test_write_ledgers_is_idempotent(spark, sf001, tmp_path):
+    from ledgerlens.plans import ingest
+    out = str(tmp_path / "ledgers")
+    paths = ingest.write_ledgers(spark, sf001, out)
+    first = spark.read.parquet(paths["sales"]).select("source_file", "row_no", "units").collect()
+    ingest.write_ledgers(spark, sf001, out)
+    again = spark.read.parquet(paths["sales"]).select("source_file", "row_no", "units").collect()
+    assert sorted(first) == sorted(again)
+    manifest = spark.read.parquet(paths["manifest"])
+    assert manifest.where("status = 'active'").agg({"rows": "sum"}).collect()[0][0] == len(first)
