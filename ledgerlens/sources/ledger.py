@@ -38,10 +38,18 @@ UPLOAD_KEY = ["source_file", "landed_at"]
 MANIFEST_COLUMNS = ["register", "source_file", "landed_at", "upload_month", "unique_days", "rows", "status"]
 
 
-def upload_months(raw: DataFrame, date_col: str) -> DataFrame:
+def upload_days(raw: DataFrame, date_col: str) -> DataFrame:
+    """Per upload and calendar date (null for rows without a date): the number of rows.
+
+    The only pass over the landed rows the manifest needs: every later step (modal month, repair, coverage)
+    works on this table of one row per upload-day.
+    """
+    return raw.groupBy(*UPLOAD_KEY, F.to_date(date_col).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def upload_months(days: DataFrame) -> DataFrame:
     """Per upload: rows and modal month of its dates (ties to the earlier month; null dates ignored)."""
-    per_month = (raw.groupBy(*UPLOAD_KEY, month_of(date_col).alias("ym"))
-                 .agg(F.count(F.lit(1)).alias("n")))
+    per_month = days.groupBy(*UPLOAD_KEY, month_of("d").alias("ym")).agg(F.sum("n").alias("n"))
     return per_month.groupBy(*UPLOAD_KEY).agg(
         F.sum("n").alias("rows"),
         F.expr("min_by(ym, named_struct('n', -n, 'ym', ym)) FILTER (WHERE ym IS NOT NULL)").alias("upload_month"))
@@ -60,12 +68,12 @@ def repaired_date(date_col: str, upload_month: str = "upload_month"):
 
 def upload_manifest(raw: DataFrame, date_col: str, register: str) -> DataFrame:
     """One row per upload with its fate: active, superseded, rejected or error."""
-    months = upload_months(raw, date_col)
-    repaired = (raw.select(*UPLOAD_KEY, date_col)
-                .join(months.select(*UPLOAD_KEY, "upload_month"), UPLOAD_KEY)
-                .withColumn("rdate", repaired_date(date_col)))
-    days = (repaired.where(month_of("rdate") == F.col("upload_month"))
-            .groupBy(*UPLOAD_KEY).agg(F.countDistinct(F.to_date("rdate")).alias("unique_days")))
+    per_day = upload_days(raw, date_col)
+    months = upload_months(per_day)
+    repaired = (per_day.join(months.select(*UPLOAD_KEY, "upload_month"), UPLOAD_KEY)
+                .withColumn("rday", F.to_date(repaired_date("d"))))
+    days = (repaired.where(month_of("rday") == F.col("upload_month"))
+            .groupBy(*UPLOAD_KEY).agg(F.countDistinct("rday").alias("unique_days")))
     m = (months.join(days, UPLOAD_KEY, "left")
          .withColumn("unique_days", F.coalesce("unique_days", F.lit(0)).cast("long"))
          .withColumn("is_latest", F.col("landed_at") == F.max("landed_at").over(Window.partitionBy("source_file"))))

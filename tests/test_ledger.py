@@ -48,4 +48,4 @@ def test_write_ledgers_is_idempotent(spark, sf001, tmp_path):
     again = spark.read.parquet(paths["sales"]).select("source_file", "row_no", "units").collect()
     assert sorted(first) == sorted(again)
     manifest = spark.read.parquet(paths["manifest"])
-    assert manifest.where("status = 'active'").agg({"rows": "sum"}).collect()[0][0] == len(first)
+    assert manifest.where("status = 'active' AND register = 'sale'").agg({"rows": "sum"}).collect()[0][0] == len(first)
