@@ -236,3 +236,59 @@ def landing_files(path: str) -> list[str]:
     """Parquet files of a local landing folder, oldest first (the order the file source reads them)."""
     files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
     return sorted(files, key=os.path.getmtime)
+
+
+# ------------------------------------------------------------------------------------------ rate flags
+# A brake on requests per user: at most 20 accepted in any rolling ten minutes and 200 accepted per calendar
+# day; refused events do not count. 0 switches a limit off.
+RATE_PER_WINDOW = 20
+RATE_WINDOW_SECONDS = 600
+RATE_DAILY_CAP = 200
+RATE_OUTPUT = "event_id long, user_id long, ts timestamp_ntz, accepted boolean, reason string"
+RATE_STATE = "recent array<long>, day string, day_count long"
+
+
+def rate_limiter(per_window: int, daily_cap: int, window_seconds: int = RATE_WINDOW_SECONDS):
+    """Per-user state function: replays the user's events in time order against the accepted-only state
+    (times accepted in the rolling window, accepted count of the current day)."""
+    window_us = window_seconds * 1_000_000
+
+    def step(key, frames, state):
+        import pandas as pd
+        recent, day, count = (list(state.get[0]), state.get[1], state.get[2]) if state.exists else ([], None, 0)
+        batch = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "event_id"], kind="stable")
+        accepted, reasons = [], []
+        for ts in batch["ts"]:
+            us = ts.value // 1000
+            d = ts.strftime("%Y-%m-%d")
+            if d != day:
+                day, count = d, 0
+            recent = [r for r in recent if us - r < window_us]
+            if per_window > 0 and len(recent) >= per_window:
+                accepted.append(False)
+                reasons.append("rolling window")
+            elif daily_cap > 0 and count >= daily_cap:
+                accepted.append(False)
+                reasons.append("daily cap")
+            else:
+                accepted.append(True)
+                reasons.append("")
+                recent.append(us)
+                count += 1
+        state.update((recent, day, count))
+        yield batch.assign(accepted=accepted, reason=reasons)[["event_id", "user_id", "ts", "accepted", "reason"]]
+
+    return step
+
+
+def rate_flags_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
+                      per_window: int = RATE_PER_WINDOW, daily_cap: int = RATE_DAILY_CAP,
+                      schema: StructType | None = None, max_files: int = 1) -> DataFrame:
+    """Accept or refuse each event per user (events arrive in time order). State is accepted-only, kept per
+    user in the state store and checkpointed; every event appears once in the output."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+    src = _source(spark, landing, schema, max_files).select("event_id", "user_id", "ts")
+    flagged = src.groupBy("user_id").applyInPandasWithState(
+        rate_limiter(per_window, daily_cap), RATE_OUTPUT, RATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    _run(flagged, _batch_writer(out_dir), checkpoint)
+    return _written(spark, out_dir, RATE_OUTPUT)

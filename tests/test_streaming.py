@@ -109,3 +109,33 @@ def test_register_ingest_stream_equals_batch(spark, sf001, tmp_path):
     led = jobs.ledger_written(spark, str(tmp_path / "o-sale"))
     from ledgerlens.sources.ledger import build_ledger
     assert led.count() == build_ledger(spark, sf001).sales.count()
+
+
+def _replay(events, per_window, cap):
+    """Ordered replay of the limiter rules, one user at a time."""
+    out = {}
+    for user, g in events.sort_values(["ts", "event_id"], kind="stable").groupby("user_id", sort=False):
+        recent, day, count = [], None, 0
+        for eid, ts in zip(g["event_id"], g["ts"]):
+            if ts.date() != day:
+                day, count = ts.date(), 0
+            recent = [r for r in recent if (ts - r).total_seconds() < 600]
+            if len(recent) >= per_window or count >= cap:
+                out[eid] = False
+            else:
+                out[eid] = True
+                recent.append(ts)
+                count += 1
+    return out
+
+
+def test_rate_flags_equal_replay(spark, sf001, tmp_path):
+    landing = str(tmp_path / "in")
+    _land(sf001, "events", [], "ts", landing, by_day=True)
+    got = jobs.rate_flags_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), per_window=1,
+                                 daily_cap=2, schema=read_table(spark, sf001, "events").schema, max_files=40)
+    rows = {r["event_id"]: r["accepted"] for r in got.collect()}
+    events = read_table(spark, sf001, "events").select("event_id", "user_id", "ts").toPandas()
+    expected = _replay(events.dropna(subset=["ts", "user_id"]), 1, 2)
+    assert rows == expected
+    assert not all(rows.values())
