@@ -135,12 +135,16 @@ def channel_profit_frame(sales: DataFrame, purchases: DataFrame, keys=("branch",
     j = sales.join(cost, "product", "left")
     known = F.col("cost").isNotNull()
     pt = pretax("item_total", "tax_rate")
-    agg = j.groupBy(*keys).agg(
-        F.max("channel").alias("type"),
+    # A bill number carries its series code, so it belongs to one branch and one channel: grouping by
+    # (keys, channel) keeps the aggregate hash-based, and the small second step folds channels per key.
+    per_channel = j.groupBy(*keys, "channel").agg(
         F.countDistinct("inv_no").alias("invoices"),
         F.coalesce(F.sum(F.when(known, pt)), F.lit(0.0)).alias("_rev"),
         F.coalesce(F.sum(F.when(known, F.col("units") * F.col("cost"))), F.lit(0.0)).alias("_cogs"),
         F.coalesce(F.sum(F.when(~known, pt)), F.lit(0.0)).alias("_unk"))
+    agg = per_channel.groupBy(*keys).agg(
+        F.max("channel").alias("type"), F.sum("invoices").alias("invoices"), F.sum("_rev").alias("_rev"),
+        F.sum("_cogs").alias("_cogs"), F.sum("_unk").alias("_unk"))
     gp = F.col("_rev") - F.col("_cogs")
     return agg.select(*keys, "type", "invoices",
                       F.round("_rev", 2).alias("revenue"), F.round("_cogs", 2).alias("cogs"),
