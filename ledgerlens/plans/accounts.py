@@ -86,3 +86,17 @@ SELECT party, lines, closing_text, payments, paid, last_payment,
        CASE WHEN last_payment IS NOT NULL THEN same_day_bought END AS same_day_bought
 FROM g LEFT JOIN a USING (party)
 """
+
+# DuckDB SQL of top_payables (top 10).
+TOP_PAYABLES_SQL = "WITH s AS (" + PARTY_LEDGER_SUMMARY_SQL + """),
+o AS (SELECT party, CASE WHEN upper(trim(closing_text)) LIKE '%CR'
+                         THEN TRY_CAST(replace(regexp_extract(trim(closing_text), '^([-\\d,\\.]+)', 1), ',', '') AS DOUBLE)
+                         WHEN upper(trim(closing_text)) LIKE '%DR'
+                         THEN -TRY_CAST(replace(regexp_extract(trim(closing_text), '^([-\\d,\\.]+)', 1), ',', '') AS DOUBLE)
+                         END AS owed FROM s),
+n AS (SELECT party, sum(credit) - sum(debit) AS net FROM party_ledger GROUP BY party),
+pos AS (SELECT o.*, n.net FROM o LEFT JOIN n USING (party) WHERE owed > 0)
+SELECT party, owed, (SELECT count(*) FROM pos) AS count, (SELECT round(sum(owed), 2) FROM pos) AS total,
+       abs(owed - net) < 1 AS adds_up
+FROM pos ORDER BY owed DESC, party LIMIT 10
+"""

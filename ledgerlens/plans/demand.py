@@ -525,3 +525,30 @@ SELECT branch, weekday::INT AS weekday, coalesce(wb / nullif(mb, 0), 1.0) AS bil
        coalesce(wr / nullif(mr, 0), 1.0) AS revenue_index
 FROM grid LEFT JOIN bm USING (branch) LEFT JOIN wm USING (branch, weekday)
 """
+
+# DuckDB SQL of branch_forecast.
+BRANCH_FORECAST_SQL = f"""
+WITH md AS (SELECT branch, month, count(DISTINCT day) AS days FROM sales GROUP BY ALL),
+f AS (SELECT branch, max(month) AS m1, count(*) AS n FROM md GROUP BY branch),
+f2 AS (SELECT f.*, (SELECT max(month) FROM md WHERE md.branch = f.branch AND md.month < f.m1) AS m2 FROM f),
+r AS (SELECT branch, product, month, sum(units) / greatest(any_value(days), 1) AS rate, sum(units) AS u,
+             sum(item_total) AS v
+      FROM sales JOIN md USING (branch, month) GROUP BY branch, product, month),
+per AS (SELECT r.branch, product, coalesce(sum(rate) FILTER (WHERE month = f2.m2), 0) AS a,
+               coalesce(sum(rate) FILTER (WHERE month = f2.m1), 0) AS b, sum(rate) AS sr, sum(u) AS units,
+               sum(v) AS value, any_value(f2.m1) AS m1, any_value(f2.n) AS n
+        FROM r JOIN f2 USING (branch) GROUP BY r.branch, product),
+g AS (SELECT *, CASE WHEN a <> 0 THEN least(greatest((b - a) / a, -0.3), 0.5) ELSE 0 END AS g FROM per),
+k AS (SELECT branch, product, m1,
+        CASE WHEN n = 1 THEN 'Only 1 month history' WHEN a = 0 AND b > 0 THEN 'New (no sales until latest month)'
+             WHEN a > 0 AND b = 0 THEN 'Stopped in latest month (check stock)' WHEN units < 10 THEN 'Low volume'
+             WHEN g > 0.05 THEN 'Growing' WHEN g < -0.05 THEN 'Declining' ELSE 'Stable' END AS method,
+        CASE WHEN n = 1 THEN b WHEN a = 0 AND b > 0 THEN b WHEN a > 0 AND b = 0 THEN 0
+             WHEN units < 10 THEN sr / n ELSE b * (1 + g) END AS daily_rate,
+        CASE WHEN units > 0 THEN value / units ELSE 0 END AS avg_price
+      FROM g)
+SELECT branch, product, {_NEXT.format(m='m1')} AS target_month, method, daily_rate,
+       greatest(round(daily_rate * {_DAYS_NEXT.format(m='m1')}), 0)::BIGINT AS predicted_qty, avg_price,
+       round(greatest(round(daily_rate * {_DAYS_NEXT.format(m='m1')}), 0) * avg_price, 2) AS predicted_value
+FROM k
+"""

@@ -199,3 +199,19 @@ SELECT group_key, payments, total, (SELECT count(*) FROM p) AS all_payments,
        (SELECT max(amount) FROM p) AS largest, (SELECT count(*) FROM loaded WHERE kind = 'unread') AS unread_in_period
 FROM g ORDER BY group_key DESC LIMIT 100
 """
+
+# DuckDB SQL of payments_largest (n = 10).
+PAYMENTS_LARGEST_SQL = _LOAD + """,
+p AS (SELECT * FROM loaded WHERE kind = 'payment')
+SELECT message_id, paid_at, round(amount, 2) AS amount, account, bank_name, (SELECT count(*) FROM p) AS count_matching
+FROM p ORDER BY amount DESC, paid_at, message_id LIMIT 10
+"""
+
+# DuckDB SQL of find_payer (name = 'sudha').
+FIND_PAYER_SQL = _LOAD + """,
+p AS (SELECT trim(payer) AS payer, amount, paid_at FROM loaded WHERE kind = 'payment' AND trim(payer) <> ''),
+t AS (SELECT *, list_filter(regexp_split_to_array(lower(payer), '[^\\p{L}\\p{N}_]+'), lambda x: x <> '') AS toks FROM p)
+SELECT payer, count(*) AS payments, round(sum(amount), 2) AS total, min(paid_at::DATE) AS first_day,
+       max(paid_at::DATE) AS last_day
+FROM t WHERE len(list_filter(toks, lambda x: starts_with(x, 'sudha'))) > 0 GROUP BY payer
+"""

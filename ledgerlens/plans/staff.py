@@ -481,3 +481,24 @@ FROM keys LEFT JOIN b USING (employee, month) LEFT JOIN f USING (employee, month
 LEFT JOIN e USING (employee, month) LEFT JOIN a USING (employee, month) LEFT JOIN tm USING (employee, month)
 WHERE month IN (SELECT month FROM sales)
 """
+
+# DuckDB SQL of incident_counts.
+INCIDENT_COUNTS_SQL = """
+WITH i AS (SELECT DISTINCT ON (incident_id) * FROM incidents ORDER BY incident_id),
+n AS (SELECT i.*, nullif(trim(regexp_replace(employee, '\\s+', ' ', 'g')), '') AS e_norm FROM i),
+k AS (SELECT n.*, CASE WHEN e_norm IS NULL THEN NULL ELSE coalesce(sk.emp, array_to_string(list_transform(
+          range(1, length(e_norm) + 1), lambda j: CASE WHEN j = 1 OR NOT regexp_matches(e_norm[j - 1], '\\p{L}')
+          THEN upper(e_norm[j]) ELSE lower(e_norm[j]) END), '')) END AS emp_key
+      FROM n LEFT JOIN staff_keys sk ON sk.k = lower(e_norm)),
+g AS (SELECT emp_key AS employee, strftime(inc_date, '%Y-%m') AS month,
+             count(*) FILTER (WHERE kind = 'mistake') AS mistakes,
+             count(*) FILTER (WHERE kind = 'stock_error') AS stock_errors,
+             count(*) FILTER (WHERE kind = 'complaint') AS complaints,
+             count(*) FILTER (WHERE kind = 'compliment') AS compliments,
+             count(*) FILTER (WHERE kind = 'late_entry') AS late_entries
+      FROM k WHERE emp_key IS NOT NULL GROUP BY ALL),
+b AS (SELECT biller AS employee, month, count(DISTINCT inv_no) AS bills FROM sales WHERE biller IS NOT NULL GROUP BY ALL)
+SELECT g.*, coalesce(b.bills, 0) AS bills,
+       CASE WHEN coalesce(b.bills, 0) > 0 THEN (mistakes + stock_errors) / b.bills * 100 END AS errors_per_100
+FROM g LEFT JOIN b USING (employee, month)
+"""

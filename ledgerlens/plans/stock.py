@@ -330,3 +330,23 @@ FROM sales
 WHERE units > 0 AND mrp > 0 AND factor > 1 AND item_total > 0
   AND round(item_total / (1 + coalesce(tax_rate, 0) / 100) / units / (mrp / factor), 1) > 3.0
 """
+
+# DuckDB SQL of strip_priced_products.
+STRIP_PRICED_PRODUCTS_SQL = """
+WITH c AS (SELECT product, item_total,
+                  round(item_total / (1 + coalesce(tax_rate, 0) / 100) / units / (mrp / factor), 1) > 3.0 AS flag
+           FROM sales WHERE units > 0 AND mrp > 0 AND factor > 1 AND item_total > 0),
+g AS (SELECT product, count(*) FILTER (WHERE flag) AS flag_lines, count(*) AS total_lines,
+             sum(item_total) FILTER (WHERE flag) AS value FROM c GROUP BY product)
+SELECT product, flag_lines, total_lines, flag_lines / total_lines AS share, value,
+       value / (SELECT sum(item_total) FROM sales) * 100 AS revenue_share
+FROM g WHERE flag_lines > 0 AND flag_lines / total_lines >= 0.8 AND total_lines >= 5
+ORDER BY value DESC, product LIMIT 15
+"""
+
+# DuckDB SQL of status_top (dead stock, n = 10), over the over_under statement.
+STATUS_TOP_SQL = "WITH ou AS (" + OVER_UNDER_SQL + """)
+SELECT 'dead_stock' AS kind, row_number() OVER (ORDER BY abs(net_value) DESC, product)::INT AS rank, product,
+       abs(net_value) AS value
+FROM ou WHERE status = 'Purchased, never sold (dead stock)' ORDER BY abs(net_value) DESC, product LIMIT 10
+"""
