@@ -140,27 +140,28 @@ def footfall_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _branch_month_rates(sales: DataFrame) -> DataFrame:
-    """Per branch x ledger month (dense over the ledger's months): bills/day (rounded 2), revenue/day."""
-    months = sales.select("month").distinct()
-    branches = sales.select("branch").distinct()
+    """Per branch and month with sales: bills per covered day (rounded 2) and revenue per covered day."""
     bm = sales.groupBy("branch", "month").agg(F.countDistinct("inv_no").alias("bills"),
                                               F.countDistinct("day").alias("days"),
                                               F.sum("item_total").alias("revenue"))
-    grid = branches.crossJoin(months).join(bm, ["branch", "month"], "left")
-    return grid.select("branch", "month",
-                       F.coalesce(F.round(F.col("bills") / F.col("days"), 2), F.lit(0.0)).alias("avg_daily"),
-                       F.coalesce(F.col("revenue") / F.col("days"), F.lit(0.0)).alias("rev_daily"))
+    return bm.select("branch", "month", F.round(F.col("bills") / F.col("days"), 2).alias("avg_daily"),
+                     (F.col("revenue") / F.col("days")).alias("rev_daily"))
 
 
 def footfall_forecast_frame(sales: DataFrame) -> DataFrame:
+    """Per branch: the last two ledger months' rates (0 when the branch had no sales in one) with capped growth.
+    The last two months are read by conditional sums, so no branch x month grid is built."""
     rates = _branch_month_rates(sales)
     _, facts = month_facts(sales, [])
-    j = rates.crossJoin(facts)
-    per = j.groupBy("branch", "m1", "n_months").agg(
-        F.sum(F.when(F.col("month") == F.col("m2"), F.col("avg_daily"))).alias("a"),
-        F.sum(F.when(F.col("month") == F.col("m1"), F.col("avg_daily"))).alias("b"),
-        F.sum(F.when(F.col("month") == F.col("m2"), F.col("rev_daily"))).alias("ra"),
-        F.sum(F.when(F.col("month") == F.col("m1"), F.col("rev_daily"))).alias("rb"))
+    m1 = facts.select(F.first("m1")).scalar()
+    m2 = facts.select(F.first("m2")).scalar()
+    n_months = facts.select(F.first("n_months")).scalar()
+    per = rates.groupBy("branch").agg(
+        F.coalesce(F.sum(F.when(F.col("month") == m2, F.col("avg_daily"))), F.lit(0.0)).alias("a"),
+        F.coalesce(F.sum(F.when(F.col("month") == m1, F.col("avg_daily"))), F.lit(0.0)).alias("b"),
+        F.coalesce(F.sum(F.when(F.col("month") == m2, F.col("rev_daily"))), F.lit(0.0)).alias("ra"),
+        F.coalesce(F.sum(F.when(F.col("month") == m1, F.col("rev_daily"))), F.lit(0.0)).alias("rb"))
+    per = per.withColumn("m1", m1).withColumn("n_months", n_months)
 
     def growth(a, b):
         return F.when((F.col("n_months") > 1) & (a != 0),
@@ -230,7 +231,7 @@ def weekday_index_frame(daily_typed: DataFrame) -> DataFrame:
     bmean = ordinary.groupBy("branch").agg(F.avg("bills").alias("mb"), F.avg("revenue").alias("mr"))
     wmean = ordinary.groupBy("branch", "weekday").agg(F.avg("bills").alias("wb"), F.avg("revenue").alias("wr"))
     grid = (daily_typed.select("branch").distinct()
-            .crossJoin(daily_typed.sparkSession.range(7).select(F.col("id").cast("int").alias("weekday"))))
+            .select("branch", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")))
     j = grid.join(bmean, "branch", "left").join(wmean, ["branch", "weekday"], "left")
     return j.select("branch", "weekday",
                     F.coalesce(F.try_divide("wb", "mb"), F.lit(1.0)).alias("bills_index"),
@@ -259,10 +260,9 @@ def special_factor_frame(daily_typed: DataFrame, index: DataFrame) -> DataFrame:
         F.col("e").isNotNull() & (F.col("e") != 0))
     per = ratios.groupBy("branch", "day_type", "metric").agg(F.avg("r").alias("f"))
     pooled = ratios.groupBy("day_type", "metric").agg(F.avg("r").alias("pf"))
-    spark = daily_typed.sparkSession
-    types = spark.createDataFrame([(t,) for t in SPECIAL_TYPES], "day_type string")
-    metrics = spark.createDataFrame([("bills",), ("revenue",)], "metric string")
-    grid = daily_typed.select("branch").distinct().crossJoin(types).crossJoin(metrics)
+    grid = (daily_typed.select("branch").distinct()
+            .select("branch", F.explode(F.array(*[F.lit(t) for t in SPECIAL_TYPES])).alias("day_type"))
+            .select("branch", "day_type", F.explode(F.array(F.lit("bills"), F.lit("revenue"))).alias("metric")))
     return (grid.join(per, ["branch", "day_type", "metric"], "left")
             .join(pooled, ["day_type", "metric"], "left")
             .select("branch", "day_type", "metric", F.coalesce("f", "pf", F.lit(1.0)).alias("factor")))
@@ -284,11 +284,12 @@ def daywise_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
                .pivot("metric", ["bills", "revenue"]).agg(F.first("factor"))
                .withColumnRenamed("bills", "fb").withColumnRenamed("revenue", "fr"))
     ff = footfall_forecast_frame(led.sales)
-    days = (ff.select("target_month").distinct()
-            .select(F.explode(F.sequence(F.to_date(F.concat("target_month", F.lit("-01"))),
-                                         F.last_day(F.to_date(F.concat("target_month", F.lit("-01")))))).alias("day")))
-    typed = classify_days(days, read_table(spark, data_dir, "holidays")).withColumn("weekday", weekday0("day").cast("int"))
-    j = (ff.select("branch", "forecast_total", "revenue_total").crossJoin(typed)
+    first = F.to_date(F.concat("target_month", F.lit("-01")))
+    per_day = ff.select("branch", "forecast_total", "revenue_total",
+                        F.explode(F.sequence(first, F.last_day(first))).alias("day"))
+    typed = (classify_days(per_day.select("day").distinct(), read_table(spark, data_dir, "holidays"))
+             .withColumn("weekday", weekday0("day").cast("int")))
+    j = (per_day.join(typed, "day")
          .join(index.select("branch", "weekday", "bills_index", "revenue_index"), ["branch", "weekday"], "left")
          .join(factors, ["branch", "day_type"], "left"))
     special = F.col("day_type").isNotNull()
