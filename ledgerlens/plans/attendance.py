@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.plans.staff import activity_stamps, shift_day_rows
+from ledgerlens.plans.staff import shift_day_rows_of
 from ledgerlens.sources.ledger import ledger
 from ledgerlens.sources.tables import read_table
 
@@ -149,7 +149,7 @@ def absences(spark: SparkSession, data_dir: str, as_of: str | None = None) -> Da
     first day the person was seen that month), plus salary-cut leave, each with a reason."""
     staff = read_table(spark, data_dir, "staff").select("emp_code", F.col("name").alias("employee"))
     fp = first_punches(spark, data_dir).select("emp_code", "day")
-    stamps = shift_day_rows(activity_stamps(ledger(spark, data_dir).sales)).select("employee", "day")
+    stamps = shift_day_rows_of(ledger(spark, data_dir)).select("employee", "day")
     stamp_days = stamps.join(staff, "employee").select("emp_code", "day")
     seen = fp.unionByName(stamp_days).distinct().withColumn("month", F.date_format("day", "yyyy-MM"))
     first_seen = seen.groupBy("emp_code", "month").agg(F.min("day").alias("first_seen"))

@@ -193,10 +193,14 @@ def shift_targets_frame(days: DataFrame, rules: dict = SHIFT) -> DataFrame:
     return t.dropDuplicates(["employee", "month"])
 
 
+def shift_day_rows_of(led: Ledger) -> DataFrame:
+    """Shift day rows (before targets) of a ledger, written once and shared."""
+    return led.derived("shift_day_rows", lambda: shift_day_rows(activity_stamps(led.sales)))
+
+
 def shift_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee and month: arrival, exit and lunch targets from that month and the two before."""
-    days = shift_day_rows(activity_stamps(_sales(spark, data_dir)))
-    return shift_targets_frame(days)
+    return shift_targets_frame(shift_day_rows_of(ledger(spark, data_dir)))
 
 
 def grade(off, rules: dict = SHIFT):
@@ -207,6 +211,10 @@ def grade(off, rules: dict = SHIFT):
 
 def shift_days_frame(sales: DataFrame, rules: dict = SHIFT) -> DataFrame:
     days = shift_day_rows(activity_stamps(sales), rules)
+    return _shift_days_from(days, rules)
+
+
+def _shift_days_from(days: DataFrame, rules: dict = SHIFT) -> DataFrame:
     t = shift_targets_frame(days, rules)
     j = days.join(t, ["employee", "month"], "left")
     late = F.greatest(F.col("arrive") - F.col("target_arrive"), F.lit(0.0))
@@ -221,9 +229,14 @@ def shift_days_frame(sales: DataFrame, rules: dict = SHIFT) -> DataFrame:
                     "arrive_score", "exit_score", "lunch_score"))
 
 
+def shift_days_of(led: Ledger) -> DataFrame:
+    """Shift day rows with targets and grades of a ledger (written once and shared by the staff reports)."""
+    return led.derived("shift_days", lambda: _shift_days_from(shift_day_rows_of(led)))
+
+
 def shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employee and day from activity stamps: arrival, exit, lunch, minutes off target and grades."""
-    return shift_days_frame(_sales(spark, data_dir)).drop("month")
+    return shift_days_of(ledger(spark, data_dir)).drop("month")
 
 
 def employee_monthly_frame(led: Ledger) -> DataFrame:
@@ -240,7 +253,7 @@ def employee_monthly_frame(led: Ledger) -> DataFrame:
               .unionByName(p.select(F.col("entered_by").alias("employee"), "month", "day"))
               .where(F.col("employee").isNotNull() & F.col("day").isNotNull())
               .groupBy("employee", "month").agg(F.countDistinct("day").alias("active_days")))
-    timing = shift_days_frame(s).groupBy("employee", "month").agg(
+    timing = shift_days_of(led).groupBy("employee", "month").agg(
         F.count(F.lit(1)).alias("timed_days"), F.percentile("arrive", 0.5).alias("median_arrive"),
         F.percentile("exit", 0.5).alias("median_exit"), F.count_if(F.col("late") > 15).alias("late_days"),
         F.count_if(F.col("early") > 15).alias("early_days"), F.count_if(F.col("long") > 15).alias("long_lunch_days"))

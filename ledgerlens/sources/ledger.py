@@ -20,7 +20,7 @@ uploads (a table of one row per register-month, which AQE broadcasts after measu
 from __future__ import annotations
 
 import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -175,10 +175,25 @@ class Ledger:
     purchases: DataFrame
     manifest: DataFrame
     data_dir: str
+    written: bool = False
+    _derived: dict = field(default_factory=dict)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return read_table(spark, self.data_dir, name)
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from this ledger that several reports share (shift days, monthly staff metrics, ...).
+
+        On a written ledger it is built once and written under the checkpoint folder; on a lazy ledger it
+        stays a lazy plan."""
+        if not self.written:
+            return build()
+        hit = self._derived.get(name)
+        if hit is None:
+            hit = materialize(build(), f"derived-{name}")
+            self._derived[name] = hit
+        return hit
+
 
 def build_ledger(spark: SparkSession, data_dir: str, manifest: DataFrame | None = None) -> Ledger:
     """Lazy ledger view over the landed tables of ``data_dir``.
@@ -223,7 +238,7 @@ def ledger(spark: SparkSession, data_dir: str) -> Ledger:
         led = build_ledger(spark, data_dir, manifest)
         led = Ledger(sales=materialize(led.sales, "ledger-sales", ["month"]),
                      purchases=materialize(led.purchases, "ledger-purchases", ["month"]),
-                     manifest=manifest, data_dir=data_dir)
+                     manifest=manifest, data_dir=data_dir, written=True)
         _CACHE[key] = led
         return led
 
