@@ -1,4 +1,4 @@
-"""Reference lists: shop holidays and the product master of regulatory tags."""
+"""Lookup lists: shop holidays and the product master of regulatory tags."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Payments, supplier accounts, storage plan and reference lists against DuckDB statements."""
+"""Payments, supplier accounts, storage plan, holidays and product master against DuckDB statements."""
 
 import pytest
 
