@@ -105,3 +105,15 @@ SELECT * FROM b
 UNION ALL
 SELECT 'ALL', section, sum(bins), sum(racks), sum(parking), sum(products), sum(placed) FROM b GROUP BY section
 """
+
+# DuckDB SQL of find_product (term 'tab', limit 8).
+FIND_PRODUCT_SQL = """
+WITH n AS (SELECT upper(regexp_extract(code, '([A-Za-z]+)$', 1)) AS letters, min(branch) AS branch FROM branch_codes
+           GROUP BY 1),
+m AS (SELECT r.*, CASE WHEN upper(trim(product)) = 'TAB' THEN 0 WHEN starts_with(upper(trim(product)), 'TAB') THEN 1
+                       WHEN contains(upper(trim(product)), 'TAB') THEN 2 END AS rk
+      FROM rack_items r),
+k AS (SELECT m.*, n.branch, row_number() OVER (PARTITION BY branch_code ORDER BY rk, placed DESC, product, place) AS pos
+      FROM m LEFT JOIN n ON upper(m.branch_code) = n.letters WHERE rk IS NOT NULL)
+SELECT branch_code, branch, pos::INT AS pos, product, place, kind, placed, moved, mark FROM k WHERE pos <= 8
+"""

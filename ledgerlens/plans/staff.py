@@ -515,3 +515,38 @@ SELECT g.*, coalesce(b.bills, 0) AS bills,
        CASE WHEN coalesce(b.bills, 0) > 0 THEN (mistakes + stock_errors) / b.bills * 100 END AS errors_per_100
 FROM g LEFT JOIN b USING (employee, month)
 """
+
+# DuckDB SQL of employee_windows.
+EMPLOYEE_WINDOWS_SQL = """
+WITH b AS (SELECT inv_no, arg_min({'d': bill_date, 'e': biller}, (source_file, row_no)) AS f FROM sales GROUP BY inv_no),
+t AS (SELECT f.e AS biller, f.d AS bill_date FROM b
+      WHERE (hour(f.d) <> 0 OR minute(f.d) <> 0) AND f.e IS NOT NULL),
+d AS (SELECT biller, bill_date::DATE AS day, min(hour(bill_date) + minute(bill_date) / 60.0) AS first,
+             max(hour(bill_date) + minute(bill_date) / 60.0) AS last, count(*) AS bills FROM t GROUP BY ALL),
+g AS (SELECT biller AS employee, count(*) AS days, median(first) AS start_h, median(last) AS end_h,
+             round(median(last - first), 1) AS span_h, median(bills) AS bills_per_day, sum(bills) AS total_bills
+      FROM d GROUP BY biller)
+SELECT *, printf('%02d:%02d', (round(start_h * 60)::BIGINT // 60) % 24, round(start_h * 60)::BIGINT % 60) AS start_time,
+       printf('%02d:%02d', (round(end_h * 60)::BIGINT // 60) % 24, round(end_h * 60)::BIGINT % 60) AS end_time
+FROM g
+"""
+
+# DuckDB SQL of fetcher_stats.
+FETCHER_STATS_SQL = """
+WITH r AS (""" + RARE_PRODUCTS_SQL + """),
+s AS (SELECT sales.*, coalesce(r.rare, false) AS rare, hour(bill_date) <> 0 OR minute(bill_date) <> 0 AS timed
+      FROM sales LEFT JOIN r USING (product) WHERE fetcher IS NOT NULL),
+h AS (SELECT fetcher, greatest((epoch(max(bill_date)) - epoch(min(bill_date))) / 3600.0, 0.25) AS hrs
+      FROM s WHERE timed GROUP BY fetcher, day),
+hh AS (SELECT fetcher, sum(hrs) AS hrs FROM h GROUP BY fetcher),
+g AS (SELECT fetcher, count(*) AS lines, count(DISTINCT inv_no) AS bills, count(DISTINCT day) AS days,
+             count(DISTINCT product) AS products, round(avg(rare::INT) * 100, 1) AS rare_pct,
+             sum(units) AS qty, sum(item_total) AS value,
+             array_to_string(list_sort(list_distinct(list(branch))), ', ') AS branches,
+             count(*) FILTER (WHERE timed) AS timed_lines
+      FROM s GROUP BY fetcher)
+SELECT g.fetcher AS employee, lines, bills, days, round(hh.hrs, 1) AS hours,
+       CASE WHEN hh.hrs > 0 THEN round(timed_lines / hh.hrs, 1) END AS lines_per_hour, products, rare_pct,
+       round(lines / bills, 2) AS lines_per_bill, qty, value, branches
+FROM g LEFT JOIN hh USING (fetcher)
+"""

@@ -350,3 +350,23 @@ SELECT 'dead_stock' AS kind, row_number() OVER (ORDER BY abs(net_value) DESC, pr
        abs(net_value) AS value
 FROM ou WHERE status = 'Purchased, never sold (dead stock)' ORDER BY abs(net_value) DESC, product LIMIT 10
 """
+
+# DuckDB SQL of product_card.
+PRODUCT_CARD_SQL = """
+WITH s AS (SELECT product, month, sum(units) AS sold_units, sum(item_total) AS sold_value FROM sales GROUP BY ALL),
+p AS (SELECT product, month, sum(qty) AS bought_packs, sum(qty * f) AS bought_units, sum(item_total) AS bought_value
+      FROM purchases GROUP BY ALL),
+j AS (SELECT coalesce(s.product, p.product) AS product, coalesce(s.month, p.month) AS month,
+             coalesce(sold_units, 0) AS sold_units, coalesce(sold_value, 0) AS sold_value,
+             coalesce(bought_packs, 0) AS bought_packs, coalesce(bought_units, 0) AS bought_units,
+             coalesce(bought_value, 0) AS bought_value
+      FROM s FULL JOIN p ON s.product = p.product AND s.month IS NOT DISTINCT FROM p.month),
+cost AS (SELECT product, sum(qty * sale_rate - coalesce(disc_amt, 0)) / sum(qty * f) AS cost_per_unit
+         FROM purchases GROUP BY product HAVING sum(qty * f) > 0),
+pm AS (""" + PROFIT_MARGIN_SQL + """)
+SELECT j.*, CASE WHEN sum(sold_units) OVER (PARTITION BY j.product) > 0
+                 THEN sum(sold_value) OVER (PARTITION BY j.product) / sum(sold_units) OVER (PARTITION BY j.product)
+            END AS avg_price,
+       cost.cost_per_unit, pm.margin_pct
+FROM j LEFT JOIN cost USING (product) LEFT JOIN pm USING (product)
+"""
