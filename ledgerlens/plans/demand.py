@@ -553,3 +553,28 @@ SELECT branch, product, {_NEXT.format(m='m1')} AS target_month, method, daily_ra
        round(greatest(round(daily_rate * {_DAYS_NEXT.format(m='m1')}), 0) * avg_price, 2) AS predicted_value
 FROM k
 """
+
+# DuckDB SQL of dashboard_overview.
+DASHBOARD_OVERVIEW_SQL = "WITH fc AS (" + DEMAND_FORECAST_SQL + """), pm AS (""" + """
+WITH cost AS (
+  SELECT product, round(sum(qty * sale_rate - coalesce(disc_amt, 0)) / sum(qty * f), 4) AS cost
+  FROM purchases GROUP BY product HAVING sum(qty * f) > 0),
+s AS (SELECT product, sum(units) AS qty_sold, sum(item_total / (1 + coalesce(tax_rate, 0) / 100)) AS pretax_revenue
+      FROM sales GROUP BY product)
+SELECT pretax_revenue, round(pretax_revenue - round(qty_sold * cost, 2), 2) AS gross_profit FROM s JOIN cost USING (product)
+""" + """), st AS (
+  SELECT coalesce(s.product, p.product) AS product, coalesce(sold, 0) AS sold, coalesce(bought, 0) AS bought
+  FROM (SELECT product, sum(units) AS sold FROM sales GROUP BY product) s
+  FULL JOIN (SELECT product, sum(qty * f) AS bought FROM purchases GROUP BY product) p USING (product)),
+stc AS (SELECT count(*) FILTER (WHERE NOT sold < 0 AND NOT (bought = 0 AND sold > 0) AND sold <> 0
+                                AND bought / sold >= 1.5) AS over_purchased,
+               count(*) FILTER (WHERE sold = 0 AND bought > 0) AS dead_stock FROM st)
+SELECT (SELECT list_sort(list_distinct(list(month))) FROM sales) AS months_of_history,
+       """ + _NEXT.format(m="(SELECT max(month) FROM sales)") + """ AS forecasting_month,
+       round((SELECT coalesce(sum(gross_profit), 0) FROM pm), 2) AS gross_profit,
+       CASE WHEN (SELECT sum(pretax_revenue) FROM pm) <> 0
+            THEN round((SELECT sum(gross_profit) FROM pm) / (SELECT sum(pretax_revenue) FROM pm) * 100, 1)
+            ELSE 0 END AS margin_pct,
+       (SELECT over_purchased FROM stc) AS over_purchased, (SELECT dead_stock FROM stc) AS dead_stock,
+       round((SELECT coalesce(sum(predicted_value), 0) FROM fc), 2) AS predicted_value
+"""

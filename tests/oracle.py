@@ -64,9 +64,12 @@ def assert_matches(spark_df, expected: pd.DataFrame, key: list[str], rtol: float
     cols = columns or list(expected.columns)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     if not key:
-        key = cols
-    g = got.sort_values(key, na_position="first").reset_index(drop=True)
-    e = expected.sort_values(key, na_position="first").reset_index(drop=True)
+        key = [c for c in cols if not expected[c].map(lambda v: hasattr(v, "__len__") and not isinstance(v, str)).any()]
+    if len(got) > 1:
+        g = got.sort_values(key, na_position="first").reset_index(drop=True)
+        e = expected.sort_values(key, na_position="first").reset_index(drop=True)
+    else:
+        g, e = got.reset_index(drop=True), expected.reset_index(drop=True)
     bad = []
     for c in cols:
         for i, (a, b) in enumerate(zip(g[c].tolist(), e[c].tolist())):

@@ -22,3 +22,17 @@ def test_against_sql(spark, sf01, fn, sql, key, led):
 @pytest.mark.parametrize("fn,sql,key,led", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd, fn, sql, key, led):
     assert_matches(fn(spark, odd), duck(odd, with_ledger(sql) if led else sql), key, atol=0.011)
+
+
+def test_dashboard_overview(spark, sf01):
+    from ledgerlens.plans import demand
+    assert_matches(demand.dashboard_overview(spark, sf01), duck(sf01, with_ledger(demand.DASHBOARD_OVERVIEW_SQL)), [],
+                   atol=0.011)
+
+
+@pytest.mark.parametrize("name,key", [("identify_person", ["kind", "person"]), ("product_sales_history", ["branch"])])
+def test_customer_lookups(spark, sf01, name, key):
+    from ledgerlens.plans import customers
+    sql = {"identify_person": customers.IDENTIFY_PERSON_SQL,
+           "product_sales_history": customers.PRODUCT_SALES_HISTORY_SQL}[name]
+    assert_matches(getattr(customers, name)(spark, sf01), duck(sf01, with_ledger(sql)), key, atol=0.011)
