@@ -578,3 +578,27 @@ SELECT (SELECT list_sort(list_distinct(list(month))) FROM sales) AS months_of_hi
        (SELECT over_purchased FROM stc) AS over_purchased, (SELECT dead_stock FROM stc) AS dead_stock,
        round((SELECT coalesce(sum(predicted_value), 0) FROM fc), 2) AS predicted_value
 """
+
+# DuckDB SQL of trend_prediction.
+TREND_PREDICTION_SQL = "WITH mt AS (" + MONTHLY_TREND_SQL + "), ff AS (" + FOOTFALL_FORECAST_SQL + """),
+r AS (SELECT *, row_number() OVER (ORDER BY month DESC) AS rn FROM mt),
+m AS (SELECT unnest([
+        {'metric': 'Over_Purchased', 'goal': 'down', 'l': (SELECT over_purchased FROM r WHERE rn = 1)::DOUBLE,
+         'p': (SELECT over_purchased FROM r WHERE rn = 2)::DOUBLE},
+        {'metric': 'Under_Purchased', 'goal': 'down', 'l': (SELECT under_purchased FROM r WHERE rn = 1)::DOUBLE,
+         'p': (SELECT under_purchased FROM r WHERE rn = 2)::DOUBLE},
+        {'metric': 'Dead_Stock', 'goal': 'down', 'l': (SELECT dead_stock FROM r WHERE rn = 1)::DOUBLE,
+         'p': (SELECT dead_stock FROM r WHERE rn = 2)::DOUBLE},
+        {'metric': 'Balanced', 'goal': 'up', 'l': (SELECT balanced FROM r WHERE rn = 1)::DOUBLE,
+         'p': (SELECT balanced FROM r WHERE rn = 2)::DOUBLE},
+        {'metric': 'Footfall', 'goal': 'up', 'l': (SELECT bills FROM r WHERE rn = 1)::DOUBLE,
+         'p': (SELECT bills FROM r WHERE rn = 2)::DOUBLE}]) AS x)
+SELECT x.metric, x.goal, x.l AS latest, x.p AS previous,
+       CASE WHEN x.metric = 'Footfall' THEN round((SELECT sum(forecast_total) FROM ff))
+            WHEN x.p IS NULL OR x.p <= 0 THEN greatest(round(x.l), 0)
+            ELSE greatest(round(x.l * (1 + least(greatest((x.l - x.p) / x.p, -0.3), 0.5))), 0) END::BIGINT AS predicted,
+       CASE WHEN x.p IS NULL THEN NULL
+            WHEN x.metric = 'Footfall' THEN (SELECT bills_per_day FROM r WHERE rn = 1) >= (SELECT bills_per_day FROM r WHERE rn = 2)
+            WHEN x.goal = 'down' THEN x.l <= x.p ELSE x.l >= x.p END AS on_track
+FROM m
+"""

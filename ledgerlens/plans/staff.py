@@ -550,3 +550,20 @@ SELECT g.fetcher AS employee, lines, bills, days, round(hh.hrs, 1) AS hours,
        round(lines / bills, 2) AS lines_per_bill, qty, value, branches
 FROM g LEFT JOIN hh USING (fetcher)
 """
+
+# DuckDB SQL of shift_targets.
+SHIFT_TARGETS_SQL = SHIFT_DAYS_SQL.split("k AS (SELECT d.*")[0].replace(
+    "quantile_cont(b.lunch_len, 0.15) AS tl",
+    "quantile_cont(b.lunch_len, 0.15) AS tl, count(DISTINCT b.day) AS days_used").rstrip().rstrip(",") + """
+SELECT employee, month, days_used, ta AS target_arrive, te AS target_exit, tl AS target_lunch FROM t
+"""
+
+# DuckDB SQL of payable_months.
+PAYABLE_MONTHS_SQL = "WITH em AS (" + EMPLOYEE_MONTHLY_SQL + """),
+c AS (SELECT month, avg(CASE WHEN coalesce(trim(billed_by) <> '', false) THEN 1.0 ELSE 0.0 END) AS coverage
+      FROM sales GROUP BY month),
+a AS (SELECT month, count(DISTINCT employee) AS active_people FROM em WHERE active_days > 0 GROUP BY month)
+SELECT month, coverage, coalesce(active_people, 0) AS active_people,
+       coverage >= 0.8 AND coalesce(active_people, 0) > 0 AS payable
+FROM c LEFT JOIN a USING (month)
+"""

@@ -36,3 +36,13 @@ def test_customer_lookups(spark, sf01, name, key):
     sql = {"identify_person": customers.IDENTIFY_PERSON_SQL,
            "product_sales_history": customers.PRODUCT_SALES_HISTORY_SQL}[name]
     assert_matches(getattr(customers, name)(spark, sf01), duck(sf01, with_ledger(sql)), key, atol=0.011)
+
+
+@pytest.mark.parametrize("mod,name,key", [("staff", "shift_targets", ["employee", "month"]),
+                                          ("staff", "payable_months", ["month"]),
+                                          ("demand", "trend_prediction", ["metric"])])
+def test_staff_and_trend(spark, sf01, mod, name, key):
+    import importlib
+    m = importlib.import_module(f"ledgerlens.plans.{mod}")
+    sql = getattr(m, name.upper() + "_SQL")
+    assert_matches(getattr(m, name)(spark, sf01), duck(sf01, with_ledger(sql)), key, atol=0.011)
