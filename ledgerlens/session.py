@@ -48,17 +48,33 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
     return spark
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Checkpoint folder of the session: the configured one, else a new local folder (tests only)."""
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
     path = configured or tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
+    if sc is not None:
+        sc.setCheckpointDir(path)
     return path
 
 
+def session_id(spark: SparkSession) -> str:
+    """Identifier of the running application (keys the per-session written views)."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.applicationId
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new folder for a job's own intermediate output, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

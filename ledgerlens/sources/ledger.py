@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import (
     UNRECOGNIZED_CHANNEL, branch_code, branch_label, collapse_spaces, digits_only, month_of, one_if_zero,
     python_title)
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, session_id
 from ledgerlens.sources.tables import read_table, table_version
 
 SALE = "sale"
@@ -229,7 +229,7 @@ def ledger(spark: SparkSession, data_dir: str) -> Ledger:
     """
     if spark.conf.get("ledgerlens.cacheLedger", "true").lower() != "true":
         return build_ledger(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, table_version(data_dir))
+    key = (session_id(spark), data_dir, table_version(data_dir))
     with _LOCK:
         hit = _CACHE.get(key)
         if hit is not None:
