@@ -330,7 +330,7 @@ purchases_base AS (
   SELECT r.source_file, r.row_no, r.landed_at, r.rdate AS inv_date, r.rdate::DATE AS day,
          strftime(r.rdate, '%Y-%m') AS month, r.inv_no, r.supplier, r.invoice_amount, r.product, r.qty,
          r.free_qty, r.factor, CASE WHEN r.factor IS NULL OR r.factor = 0 THEN 1.0 ELSE r.factor END AS f,
-         r.mrp, r.sale_rate, r.disc_pct, r.disc_amt, r.tax_rate, r.item_total, r.created_by,
+         r.mrp, r.sale_rate, r.disc_pct, r.disc_amt, r.tax_rate, r.item_total, r.created_by, r.upload_month,
          nullif(trim(regexp_replace(r.created_by, '\\s+', ' ', 'g')), '') AS c_norm
   FROM purchase_rows r),
 purchases AS (
