@@ -49,11 +49,13 @@ def test_staff_and_trend(spark, sf01, mod, name, key):
 
 
 @pytest.mark.parametrize("name,key", [("branch_demand", ["product", "branch"]), ("stock_lower_bound", ["product"]),
-                                      ("branch_allocation", ["product", "branch"]), ("unit_check", ["product"])])
+                                      ("branch_allocation", ["product", "branch"]), ("unit_check", ["product"]),
+                                      ("overstock", ["product"])])
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_reorder_inputs_against_sql(spark, request, folder, name, key):
     from ledgerlens.plans import reorder
     data_dir = request.getfixturevalue(folder)
     sql = {"branch_demand": reorder.BRANCH_DEMAND_SQL, "stock_lower_bound": reorder.STOCK_LOWER_BOUND_SQL,
-           "branch_allocation": reorder.BRANCH_ALLOCATION_SQL, "unit_check": reorder.UNIT_CHECK_SQL}[name]
+           "branch_allocation": reorder.BRANCH_ALLOCATION_SQL, "unit_check": reorder.UNIT_CHECK_SQL,
+           "overstock": reorder.OVERSTOCK_SQL}[name]
     assert_matches(getattr(reorder, name)(spark, data_dir), duck(data_dir, with_ledger(sql)), key, atol=1e-6)
