@@ -203,3 +203,35 @@ SELECT c.emp_code, s.name, leave_date,
        status, status = 'approved' AND leave_date = DATE '2026-03-31' AS off_today, status = 'pending' AS waiting
 FROM c LEFT JOIN staff s USING (emp_code) WHERE leave_date >= DATE '2026-03-31' - 30
 """
+
+# DuckDB SQL of attendance_gaps.
+ATTENDANCE_GAPS_SQL = """
+WITH a AS (SELECT site_name, try_strptime(att_date, '%d/%m/%Y')::DATE AS day,
+                  max({'flag': flag, 'in_time': in_time, 'out_time': out_time, 'branch': branch}) AS r
+           FROM attendance WHERE try_strptime(att_date, '%d/%m/%Y') IS NOT NULL GROUP BY 1, 2),
+ex AS (SELECT site_name AS s, min(name) AS n1 FROM staff GROUP BY 1),
+nm AS (SELECT lower(trim(site_name)) AS k, arg_min(name, emp_code) AS n2 FROM staff GROUP BY 1),
+m AS (SELECT a.day, a.r.flag AS flag, a.r.in_time AS in_time, coalesce(ex.n1, nm.n2) AS employee
+      FROM a LEFT JOIN ex ON ex.s = a.site_name LEFT JOIN nm ON nm.k = lower(trim(a.site_name))),
+mm AS (SELECT * FROM m WHERE employee IS NOT NULL),
+span AS (SELECT employee, min(day) AS first_day, max(day) AS last_day FROM mm GROUP BY employee),
+cal AS (SELECT employee, first_day, last_day, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS day
+        FROM span),
+pd AS (SELECT employee, day, bool_or(flag IN ('P', 'HD')) AS pr, bool_or(flag = 'A') AS ab,
+              bool_or(flag IN ('WO', 'L')) AS off, count(in_time) AS punch FROM mm GROUP BY ALL),
+d AS (SELECT c.*, coalesce(pd.pr, false) AS present,
+             (coalesce(pd.ab, false) OR (pd.pr IS NULL AND pd.off IS NULL)) AND NOT coalesce(pd.pr, false) AS absent,
+             coalesce(pd.punch, 0) AS punch
+      FROM cal c LEFT JOIN pd USING (employee, day)),
+runs AS (SELECT employee, day - (row_number() OVER (PARTITION BY employee ORDER BY day))::INT AS grp FROM d WHERE absent),
+rl AS (SELECT employee, count(*) AS len FROM runs GROUP BY employee, grp),
+st AS (SELECT employee, count(*) FILTER (WHERE len >= 2) AS streaks, max(len) AS longest_streak FROM rl GROUP BY employee)
+SELECT d.employee, first_day, last_day, count(*) FILTER (WHERE present) AS present,
+       count(*) FILTER (WHERE absent) AS absent, coalesce(any_value(st.streaks), 0) AS streaks,
+       coalesce(any_value(st.longest_streak), 0) AS longest_streak,
+       count(*) FILTER (WHERE absent AND isodow(day) >= 6) AS weekend_absent,
+       count(*) FILTER (WHERE absent AND isodow(day) < 6) AS weekday_absent,
+       CASE WHEN count(*) FILTER (WHERE present) > 0 THEN sum(punch) / count(*) FILTER (WHERE present) END
+         AS punches_per_day
+FROM d LEFT JOIN st USING (employee) GROUP BY d.employee, first_day, last_day
+"""

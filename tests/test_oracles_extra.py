@@ -59,3 +59,13 @@ def test_reorder_inputs_against_sql(spark, request, folder, name, key):
            "branch_allocation": reorder.BRANCH_ALLOCATION_SQL, "unit_check": reorder.UNIT_CHECK_SQL,
            "overstock": reorder.OVERSTOCK_SQL}[name]
     assert_matches(getattr(reorder, name)(spark, data_dir), duck(data_dir, with_ledger(sql)), key, atol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_buyers_and_gaps(spark, request, folder):
+    from ledgerlens.plans import attendance, customers
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(customers.product_buyers(spark, data_dir),
+                   duck(data_dir, with_ledger(customers.PRODUCT_BUYERS_SQL)), ["source_file", "row_no"])
+    assert_matches(attendance.attendance_gaps(spark, data_dir), duck(data_dir, attendance.ATTENDANCE_GAPS_SQL),
+                   ["employee"], atol=1e-9)
