@@ -602,3 +602,35 @@ SELECT x.metric, x.goal, x.l AS latest, x.p AS previous,
             WHEN x.goal = 'down' THEN x.l <= x.p ELSE x.l >= x.p END AS on_track
 FROM m
 """
+
+# DuckDB SQL of special_day_factor.
+SPECIAL_DAY_FACTOR_SQL = """
+WITH h AS (SELECT DISTINCT try_strptime(day, '%Y-%m-%d')::DATE AS day FROM holidays
+           WHERE try_strptime(day, '%Y-%m-%d') IS NOT NULL),
+daily AS (SELECT branch, day, count(DISTINCT inv_no) AS bills, sum(item_total) AS revenue FROM sales GROUP BY ALL),
+t AS (SELECT d.*, isodow(d.day) - 1 AS weekday,
+             CASE WHEN d.day IN (SELECT day FROM h) THEN 'holiday' WHEN d.day + 1 IN (SELECT day FROM h) THEN 'pre_holiday'
+                  WHEN d.day - 1 IN (SELECT day FROM h) THEN 'post_holiday'
+                  WHEN isodow(d.day) = 6 AND (day(d.day) - 1) // 7 = 1 THEN 'second_saturday' END AS day_type
+      FROM daily d),
+o AS (SELECT * FROM t WHERE day_type IS NULL),
+bm AS (SELECT branch, avg(bills) AS mb, avg(revenue) AS mr FROM o GROUP BY branch),
+wm AS (SELECT branch, weekday, avg(bills) AS wb, avg(revenue) AS wr FROM o GROUP BY ALL),
+idx AS (SELECT b.branch, w.weekday, coalesce(wm.wb / nullif(bm.mb, 0), 1.0) AS bi, coalesce(wm.wr / nullif(bm.mr, 0), 1.0) AS ri,
+               bm.mb, bm.mr
+        FROM (SELECT DISTINCT branch FROM daily) b CROSS JOIN (SELECT unnest(range(7)) AS weekday) w
+        LEFT JOIN bm ON bm.branch = b.branch LEFT JOIN wm ON wm.branch = b.branch AND wm.weekday = w.weekday),
+r AS (SELECT t.branch, t.day_type, 'bills' AS metric, t.bills / (idx.mb * idx.bi) AS ratio, idx.mb * idx.bi AS e
+      FROM t JOIN idx USING (branch, weekday) WHERE t.day_type IS NOT NULL
+      UNION ALL
+      SELECT t.branch, t.day_type, 'revenue', t.revenue / (idx.mr * idx.ri), idx.mr * idx.ri
+      FROM t JOIN idx USING (branch, weekday) WHERE t.day_type IS NOT NULL),
+rr AS (SELECT * FROM r WHERE e IS NOT NULL AND e <> 0),
+per AS (SELECT branch, day_type, metric, avg(ratio) AS f FROM rr GROUP BY ALL),
+pooled AS (SELECT day_type, metric, avg(ratio) AS pf FROM rr GROUP BY ALL),
+grid AS (SELECT b.branch, ty.day_type, m.metric FROM (SELECT DISTINCT branch FROM daily) b
+         CROSS JOIN (SELECT unnest(['holiday', 'pre_holiday', 'post_holiday', 'second_saturday']) AS day_type) ty
+         CROSS JOIN (SELECT unnest(['bills', 'revenue']) AS metric) m)
+SELECT grid.branch, grid.day_type, grid.metric, coalesce(per.f, pooled.pf, 1.0) AS factor
+FROM grid LEFT JOIN per USING (branch, day_type, metric) LEFT JOIN pooled USING (day_type, metric)
+"""

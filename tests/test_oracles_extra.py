@@ -69,3 +69,12 @@ def test_buyers_and_gaps(spark, request, folder):
                    duck(data_dir, with_ledger(customers.PRODUCT_BUYERS_SQL)), ["source_file", "row_no"])
     assert_matches(attendance.attendance_gaps(spark, data_dir), duck(data_dir, attendance.ATTENDANCE_GAPS_SQL),
                    ["employee"], atol=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_special_day_factor(spark, request, folder):
+    from ledgerlens.plans import demand
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(demand.special_day_factor(spark, data_dir),
+                   duck(data_dir, with_ledger(demand.SPECIAL_DAY_FACTOR_SQL)), ["branch", "day_type", "metric"],
+                   rtol=1e-9, atol=1e-9)
