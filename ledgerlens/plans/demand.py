@@ -634,3 +634,40 @@ grid AS (SELECT b.branch, ty.day_type, m.metric FROM (SELECT DISTINCT branch FRO
 SELECT grid.branch, grid.day_type, grid.metric, coalesce(per.f, pooled.pf, 1.0) AS factor
 FROM grid LEFT JOIN per USING (branch, day_type, metric) LEFT JOIN pooled USING (day_type, metric)
 """
+
+# DuckDB SQL of daywise_forecast.
+DAYWISE_FORECAST_SQL = "WITH sf AS (" + SPECIAL_DAY_FACTOR_SQL + "), ff AS (" + FOOTFALL_FORECAST_SQL + """),
+idx AS (""" + WEEKDAY_INDEX_SQL + """),
+months AS (SELECT DISTINCT month FROM sales),
+f AS (SELECT max(month) AS m1, max(month) FILTER (WHERE month < (SELECT max(month) FROM months)) AS m2,
+             count(*) AS n FROM months),
+br AS (SELECT branch, month, sum(item_total) / count(DISTINCT day) AS rd FROM sales GROUP BY ALL),
+rv AS (SELECT b.branch, coalesce(max(rd) FILTER (WHERE month = f.m2), 0) AS a,
+              coalesce(max(rd) FILTER (WHERE month = f.m1), 0) AS b, any_value(f.n) AS n, any_value(f.m1) AS m1
+       FROM (SELECT DISTINCT branch FROM sales) b CROSS JOIN f LEFT JOIN br ON br.branch = b.branch GROUP BY b.branch),
+rt AS (SELECT branch, b * (1 + CASE WHEN n > 1 AND a <> 0 THEN least(greatest((b - a) / a, -0.3), 0.5) ELSE 0 END)
+                  * """ + _DAYS_NEXT.format(m="m1") + """ AS rtotal,
+              strptime(m1 || '-01', '%Y-%m-%d')::DATE + INTERVAL 1 MONTH AS first FROM rv),
+h AS (SELECT DISTINCT try_strptime(day, '%Y-%m-%d')::DATE AS day FROM holidays
+      WHERE try_strptime(day, '%Y-%m-%d') IS NOT NULL),
+days AS (SELECT rt.branch, rt.rtotal, unnest(generate_series(rt.first::DATE, (rt.first + INTERVAL 1 MONTH
+           - INTERVAL 1 DAY)::DATE, INTERVAL 1 DAY))::DATE AS day FROM rt),
+ty AS (SELECT d.*, isodow(d.day) - 1 AS weekday,
+              CASE WHEN d.day IN (SELECT day FROM h) THEN 'holiday' WHEN d.day + 1 IN (SELECT day FROM h) THEN 'pre_holiday'
+                   WHEN d.day - 1 IN (SELECT day FROM h) THEN 'post_holiday'
+                   WHEN isodow(d.day) = 6 AND (day(d.day) - 1) // 7 = 1 THEN 'second_saturday' END AS day_type
+       FROM days d),
+w AS (SELECT ty.*, ff.forecast_total,
+             idx.bills_index * CASE WHEN ty.day_type IS NOT NULL THEN fb.factor ELSE 1 END AS wb,
+             idx.revenue_index * CASE WHEN ty.day_type IS NOT NULL THEN fr.factor ELSE 1 END AS wr
+      FROM ty JOIN ff USING (branch) LEFT JOIN idx ON idx.branch = ty.branch AND idx.weekday = ty.weekday
+      LEFT JOIN sf fb ON fb.branch = ty.branch AND fb.day_type = ty.day_type AND fb.metric = 'bills'
+      LEFT JOIN sf fr ON fr.branch = ty.branch AND fr.day_type = ty.day_type AND fr.metric = 'revenue'),
+x AS (SELECT *, sum(wb) OVER (PARTITION BY branch) AS sb, sum(wr) OVER (PARTITION BY branch) AS sr FROM w),
+rows AS (SELECT day, branch, day_type,
+                CASE WHEN sb > 0 THEN round(forecast_total * wb / sb) ELSE 0 END::BIGINT AS bills,
+                CASE WHEN sr > 0 THEN round(rtotal * wr / sr, 2) ELSE 0 END AS revenue FROM x)
+SELECT * FROM rows
+UNION ALL
+SELECT day, 'All Branches', day_type, sum(bills), sum(revenue) FROM rows GROUP BY day, day_type
+"""

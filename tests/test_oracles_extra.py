@@ -78,3 +78,9 @@ def test_special_day_factor(spark, request, folder):
     assert_matches(demand.special_day_factor(spark, data_dir),
                    duck(data_dir, with_ledger(demand.SPECIAL_DAY_FACTOR_SQL)), ["branch", "day_type", "metric"],
                    rtol=1e-9, atol=1e-9)
+
+
+def test_daywise_forecast(spark, sf01):
+    from ledgerlens.plans import demand
+    assert_matches(demand.daywise_forecast(spark, sf01), duck(sf01, with_ledger(demand.DAYWISE_FORECAST_SQL)),
+                   ["day", "branch"], atol=0.011)
