@@ -84,3 +84,9 @@ def test_daywise_forecast(spark, sf01):
     from ledgerlens.plans import demand
     assert_matches(demand.daywise_forecast(spark, sf01), duck(sf01, with_ledger(demand.DAYWISE_FORECAST_SQL)),
                    ["day", "branch"], atol=0.011)
+
+
+def test_code_candidates(spark, sf01):
+    from ledgerlens.plans import lookup
+    assert_matches(lookup.code_candidates(spark, sf01), duck(sf01, with_ledger(lookup.CODE_CANDIDATES_SQL)),
+                   ["request_id", "product"], atol=1e-9)
