@@ -117,3 +117,29 @@ k AS (SELECT m.*, n.branch, row_number() OVER (PARTITION BY branch_code ORDER BY
       FROM m LEFT JOIN n ON upper(m.branch_code) = n.letters WHERE rk IS NOT NULL)
 SELECT branch_code, branch, pos::INT AS pos, product, place, kind, placed, moved, mark FROM k WHERE pos <= 8
 """
+
+# DuckDB SQL of place_status.
+PLACE_STATUS_SQL = """
+WITH n AS (SELECT upper(regexp_extract(code, '([A-Za-z]+)$', 1)) AS letters, min(branch) AS branch FROM branch_codes
+           GROUP BY 1),
+it AS (SELECT *, upper(trim(product)) AS key FROM rack_items),
+per AS (SELECT branch_code, key, bool_or(kind = 'park') AS parked, bool_or(mark = 'DUP') AS dup, bool_or(moved) AS moved,
+               bool_or(placed) AS placed, array_to_string(list_sort(list_distinct(list(place))), ', ') AS places
+        FROM it GROUP BY ALL),
+sold AS (SELECT DISTINCT upper(regexp_extract(branch_code, '([A-Za-z]+)$', 1)) AS branch_code,
+                upper(trim(product)) AS key FROM sales WHERE channel = 'Retail'),
+j AS (SELECT coalesce(s.branch_code, p.branch_code) AS branch_code, coalesce(s.key, p.key) AS key, p.parked, p.dup,
+             p.moved, p.placed, p.places
+      FROM sold s FULL JOIN per p ON s.branch_code = p.branch_code AND s.key = p.key),
+el AS (SELECT DISTINCT branch_code AS other, key FROM it),
+oth AS (SELECT j.branch_code, j.key,
+               coalesce(array_to_string(list_sort(list_distinct(list(el.other) FILTER (
+                 WHERE el.other IS NOT NULL AND el.other <> j.branch_code))), ', '), '') AS other_branches
+        FROM j LEFT JOIN el ON el.key = j.key WHERE j.places IS NULL GROUP BY j.branch_code, j.key)
+SELECT j.branch_code, n.branch, j.key AS product,
+       CASE WHEN j.places IS NULL AND coalesce(oth.other_branches, '') <> '' THEN 'recorded elsewhere'
+            WHEN j.places IS NULL THEN 'not in plan' WHEN j.dup THEN 'duplicate' WHEN j.parked THEN 'parked'
+            WHEN j.moved THEN 'moved' WHEN j.placed THEN 'placed' ELSE 'planned' END AS state,
+       j.places, oth.other_branches
+FROM j LEFT JOIN oth ON oth.branch_code = j.branch_code AND oth.key = j.key LEFT JOIN n ON n.letters = j.branch_code
+"""

@@ -90,3 +90,9 @@ def test_code_candidates(spark, sf01):
     from ledgerlens.plans import lookup
     assert_matches(lookup.code_candidates(spark, sf01), duck(sf01, with_ledger(lookup.CODE_CANDIDATES_SQL)),
                    ["request_id", "product"], atol=1e-9)
+
+
+def test_place_status(spark, sf01):
+    from ledgerlens.plans import places
+    assert_matches(places.place_status(spark, sf01), duck(sf01, with_ledger(places.PLACE_STATUS_SQL)),
+                   ["branch_code", "product"])
