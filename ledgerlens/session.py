@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,8 +60,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = _context(spark)
     if sc is not None and sc.getCheckpointDir():
         return sc.getCheckpointDir()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    path = configured or tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        master = spark.conf.get("spark.master", "local")
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="ledgerlens-ckpt-")
     if sc is not None:
         sc.setCheckpointDir(path)
     return path
@@ -76,14 +80,11 @@ def session_id(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for a job's own intermediate output, under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return base.rstrip("/") + f"/{name}-{os.getpid()}-{os.urandom(4).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """Path of a new folder for a job's own intermediate output, under the shared checkpoint folder.
+
+    The folder is created by whatever writes to it, through the file system that the path names.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df, name: str, partition_by: list[str] | None = None):
