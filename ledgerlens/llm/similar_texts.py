@@ -11,8 +11,8 @@ A block that no shingle has touched says nothing. The sketch of a linked pair mu
 sure once one of the two has more than d touched blocks; a set that has fewer is sketched again with another seed, as
 often as it takes. Either way both sets share the sketch of the one that needed fewer seeds. So no link is lost.
 
-Equal sets are one node. In a bucket of equal blocks each node is first compared with the smallest one only; then just
-the pairs that are not yet in the same group and whose sketches are near enough are compared. So a large group of
+Equal sets are one node. Each node is first compared with one other only, the smallest that shares a bucket with it; then
+just the pairs that are not yet in the same group and whose sketches are near enough are compared. So a large group of
 near copies costs in proportion to its size.
 """
 
@@ -33,8 +33,9 @@ from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 _FOLD = 8       # 64-bit words of the short sketch that is compared before shingles are
+_FOLDS = [f"fold{i}" for i in range(_FOLD)]
 _SKETCHED = ("id long, n_shingles long, set_a long, set_b long, blocks array<long>, "
-             + ", ".join(f"fold{i} long" for i in range(_FOLD)))
+             + ", ".join(f"{fold} long" for fold in _FOLDS))
 
 
 def band_of(size: int, percent: int) -> int:
@@ -95,25 +96,13 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 batch.column(0), pa.array(sizes, pa.int64()), *(longs([n[i] for n in names]) for i in (0, 1)),
                 pa.ListArray.from_arrays(offsets, longs(np.concatenate(keys))),
                 *(longs([f[i] for f in folds]) for i in range(_FOLD))], names=[
-                "id", "n_shingles", "set_a", "set_b", "blocks", *(f"fold{i}" for i in range(_FOLD))])
+                "id", "n_shingles", "set_a", "set_b", "blocks", *_FOLDS])
 
     return docs.mapInArrow(sketch, _SKETCHED)
 
 
-def _alike(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
-    return 100 * shared >= percent * (n_a + n_b - shared)
-
-
-def _linked(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingles are alike."""
-    for side in "ab":
-        pairs = pairs.join(shingles.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(_alike(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
-
-
-def _shingles_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """(node, shingles) of the documents whose id is a node."""
+def _linked(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose shingles are alike. Only the texts of these documents are read."""
 
     @F.arrow_udf("array<long>")
     def sets(texts: pa.Array) -> pa.Array:
@@ -121,7 +110,14 @@ def _shingles_of(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         offsets = pa.array(np.append(0, np.cumsum([len(s) for s in found])), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found).view(np.int64), pa.int64()))
 
-    return docs.join(nodes, docs.id == nodes.node).select("node", sets("text").alias("shingles"))
+    pairs = materialize(pairs.select("a", "b"), "candidate-pairs")
+    nodes = materialize(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "candidates")
+    shingles = materialize(docs.join(nodes, "id").select("id", sets("text").alias("shingles")), "shingles")
+    for side in "ab":
+        pairs = pairs.join(shingles.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    either = F.size("set_a") + F.size("set_b") - shared
+    return materialize(pairs.where(100 * shared >= percent * either).select("a", "b"), "links")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
@@ -149,45 +145,38 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
                           "buckets")
     several = buckets.groupBy("block").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     buckets = materialize(buckets.join(several.where("first < last").select("block", "first"), "block"), "buckets")
-    members = materialize(buckets.select("node").distinct(), "members")
-    firsts = buckets.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    texts = materialize(_shingles_of(rows, members, words), "shingles")
-    short = materialize(sketched.join(members, sketched.id == members.node).select(
-        "node", F.col("n_shingles").alias("n"), *(f"fold{i}" for i in range(_FOLD))), "short-sketches")
-    links = materialize(_linked(_near(firsts, short, percent), texts, percent), "links")
-    copies = owned.where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
+    short = materialize(sketched.join(buckets.select(F.col("node").alias("id")).distinct(), "id").select(
+        F.col("id").alias("node"), F.col("n_shingles").alias("n"), *_FOLDS), "short-sketches")
+    firsts = buckets.where("node > first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a"))
+    links = _linked(_near(firsts, short, percent), rows, words, percent)
     labels = connected_components(links)
-    folds = [f"fold{i}" for i in range(_FOLD)]
 
     # What is left: pairs of a bucket that are not in one group yet.
     labelled = buckets.join(labels, "node", "left").select(
         "block", "node", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     labelled = labelled.join(mixed.where("low < high").select("block"), "block").join(short, "node")
-    labelled = materialize(labelled, "mixed-buckets")
-    one = labelled.select("block", *(F.col(c).alias(f"{c}_a") for c in ("node", "component", "n", *folds)))
-    two = labelled.select("block", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", *folds)))
-    rest = one.join(two, (one.block == two.block) & (F.col("node_a") < F.col("node_b"))
-                    & (F.col("component_a") != F.col("component_b")) & _may_link(percent))
-    rest = rest.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    more = _linked(rest, texts, percent)
-    groups = connected_components(links.union(more).union(copies.distinct()))
+    rest = labelled.alias("a").join(labelled.alias("b"), F.expr("a.block = b.block and a.node < b.node and "
+                                                                "a.component <> b.component") & _may_link(percent))
+    rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    links = links.union(_linked(rest, rows, words, percent))
+    copies = owned.where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
+    groups = connected_components(links.union(copies))
     return owned.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
 def _may_link(percent: int) -> Column:
-    """Whether sizes and short sketches (columns with _a and _b) leave room for a link."""
-    differ = sum((F.bit_count(F.col(f"fold{i}_a").bitwiseXOR(F.col(f"fold{i}_b"))) for i in range(_FOLD)), F.lit(0))
-    n_a, n_b = F.col("n_a"), F.col("n_b")
+    """Whether sizes and short sketches of the rows a and b leave room for a link."""
+    differ = sum((F.bit_count(F.col(f"a.{fold}").bitwiseXOR(F.col(f"b.{fold}"))) for fold in _FOLDS), F.lit(0))
+    n_a, n_b = F.col("a.n"), F.col("b.n")
     return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
             & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b)))
 
 
 def _near(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
-    for side in "ab":
-        pairs = pairs.join(short.select(*(F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in short.columns)), side)
-    return pairs.where(_may_link(percent)).select("a", "b")
+    both = pairs.alias("p").join(short.alias("a"), F.expr("p.a = a.node")).join(short.alias("b"), F.expr("p.b = b.node"))
+    return both.where(_may_link(percent)).select("p.a", "p.b")
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
