@@ -141,10 +141,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     found = sketched.select("id", F.explode("blocks").alias("block")).select(
         "id", "block", F.min("id").over(same_block).alias("low"), F.max("id").over(same_block).alias("high"))
     found = materialize(found.where("low < high").select("id", "block"), "shared-blocks")
-    buckets = materialize(found.join(owned.select("id", "node").distinct(), "id").select("node", "block").distinct(),
-                          "buckets")
-    several = buckets.groupBy("block").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-    buckets = materialize(buckets.join(several.where("first < last").select("block", "first"), "block"), "buckets")
+    # One shuffle by block serves both steps: equal sets of different tasks become one node, and single nodes go.
+    held = found.join(owned.select("id", "node").distinct(), "id").select("node", "block").repartition("block").distinct()
+    buckets = held.select("node", "block", F.min("node").over(same_block).alias("first"), F.max("node").over(
+        same_block).alias("last"))
+    buckets = materialize(buckets.where("first < last").select("node", "block", "first"), "buckets")
     short = materialize(sketched.join(buckets.select(F.col("node").alias("id")).distinct(), "id").select(
         F.col("id").alias("node"), F.col("n_shingles").alias("n"), *_FOLDS), "short-sketches")
     firsts = buckets.where("node > first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a"))
@@ -152,10 +153,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     labels = connected_components(links)
 
     # What is left: pairs of a bucket that are not in one group yet.
-    labelled = buckets.join(labels, "node", "left").select(
-        "block", "node", F.coalesce("component", "node").alias("component"))
-    mixed = labelled.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    labelled = labelled.join(mixed.where("low < high").select("block"), "block").join(short, "node")
+    short = short.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labelled = buckets.select("node", "block").join(short, "node").repartition("block")
     rest = labelled.alias("a").join(labelled.alias("b"), F.expr("a.block = b.block and a.node < b.node and "
                                                                 "a.component <> b.component") & _may_link(percent))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
