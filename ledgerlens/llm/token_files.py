@@ -220,6 +220,6 @@ def token_file_rows(spark: SparkSession, data_dir: str, tokenizer: str | None =
     manifest = write_token_files(read_table(spark, data_dir, "documents"), out_dir, tokenizer or read_tokenizer())
     rows = read_token_files(spark, out_dir).select(
         "key", "shard", "first_token", "n_tokens", F.crc32("payload").alias("ids_crc32"))
-    return rows.join(manifest.select("shard", "tokens_before"), "shard").select(
+    return rows.join(F.broadcast(manifest.select("shard", "tokens_before")), "shard").select(     # one row per file
         F.col("key").alias("doc_id"), (F.col("tokens_before") + F.col("first_token")).alias("start"), "n_tokens",
         "ids_crc32")
