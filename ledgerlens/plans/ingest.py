@@ -1,13 +1,15 @@
 """Register ingest: landed uploads -> current month-partitioned ledgers, the upload manifest and the
 cross-month warnings.
 
-The ledger rules live in ``ledgerlens.sources.ledger``. Writing is idempotent: ledgers are written with
-dynamic partition overwrite by month, pack quantities are never changed in place (units are derived from
-the landed qty on every run), so re-running on the same uploads leaves the ledgers unchanged.
+The ledger rules live in ``ledgerlens.sources.ledger``. Each run writes whole ledgers to
+a folder of its own and derives units from the landed quantities, so running again on the same uploads gives the same
+ledgers.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,36 +47,24 @@ def cross_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ledgers(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Run the ingest and write ``sales``, ``purchases`` (Parquet, partitioned by month, dynamic partition
-    overwrite), ``manifest``, ``rejected`` (uploads that count nowhere) and ``cross_month`` under out_dir."""
+    """Run the ingest and write ``sales``, ``purchases`` (Parquet, partitioned by month), ``manifest``, ``rejected``
+    (uploads that count nowhere) and ``cross_month`` to a new folder under out_dir; returns their paths.
+
+    Every run has a folder of its own, so rows of an upload that no longer counts can't stay behind, and readers of an
+    earlier run aren't disturbed."""
     led = build_ledger(spark, data_dir)
     manifest = led.manifest
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in
+    run = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
+    paths = {name: f"{run}/{name}" for name in
              ("sales", "purchases", "manifest", "rejected", "cross_month")}
-    with _dynamic_overwrite(spark):
-        led.sales.write.mode("overwrite").partitionBy("month").parquet(paths["sales"])
-        led.purchases.write.mode("overwrite").partitionBy("month").parquet(paths["purchases"])
-    manifest.write.mode("overwrite").parquet(paths["manifest"])
-    manifest.where(F.col("status") != "active").write.mode("overwrite").parquet(paths["rejected"])
-    cross_month_frame(led).write.mode("overwrite").parquet(paths["cross_month"])
+    led.sales.write.partitionBy("month").parquet(paths["sales"])
+    led.purchases.write.partitionBy("month").parquet(paths["purchases"])
+    manifest.write.parquet(paths["manifest"])
+    manifest.where(F.col("status") != "active").write.parquet(paths["rejected"])
+    cross_month_frame(led).write.parquet(paths["cross_month"])
     return paths
 
 
-class _dynamic_overwrite:
-    """Overwrite only the month partitions present in the written data."""
-
-    def __init__(self, spark):
-        self.spark = spark
-        self.old = None
-
-    def __enter__(self):
-        self.old = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def __exit__(self, *exc):
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", self.old)
-
-
 # DuckDB SQL of cross_month_rows.
 CROSS_MONTH_ROWS_SQL = """
 WITH r AS (SELECT 'sale' AS register, r.source_file, r.upload_month, strftime(r.rdate, '%Y-%m') AS month, r.item_total

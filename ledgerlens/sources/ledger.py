@@ -110,6 +110,9 @@ def staff_lookup(staff: DataFrame) -> DataFrame:
             .groupBy("k").agg(F.min_by("emp", F.struct("pri", "emp")).alias("emp")))
 
 
+BROADCAST_NAMES = 200_000       # about 20 MB
+
+
 def staff_key_map(typed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Distinct typed names (column ``typed``) -> staff key (column ``key``), rule 6."""
     norm = collapse_spaces("typed")
@@ -125,8 +128,9 @@ def with_staff_keys(df: DataFrame, lookup: DataFrame, pairs: list[tuple[str, str
     """Add staff keys for typed-name columns: ``pairs`` = [(typed column, key column), ...].
 
     The title-casing and alias matching run once per distinct spelling (a small table built from
-    ``names_from``, by default ``df`` itself; pass the raw table to keep the key map off a costly plan),
-    and rows get their key by an equi-join on the typed text, which AQE turns into a broadcast hash join.
+    ``names_from``, by default ``df`` itself; pass the raw table to keep the key map off a costly plan).
+    With ``names_from`` the map is written first; if it has at most BROADCAST_NAMES rows it goes to every executor, so
+    the register lines, most of which share a few names or none, are not shuffled by name.
     """
     src_df = df if names_from is None else names_from
     typed = None
@@ -134,6 +138,10 @@ def with_staff_keys(df: DataFrame, lookup: DataFrame, pairs: list[tuple[str, str
         part = src_df.select(F.col(src).alias("typed"))
         typed = part if typed is None else typed.unionByName(part)
     keys = staff_key_map(typed, lookup)
+    if names_from is not None:
+        keys = materialize(keys, "staff-names")
+        if keys.count() <= BROADCAST_NAMES:
+            keys = F.broadcast(keys)
     out = df
     for src, dst in pairs:
         out = out.join(keys.select(F.col("typed").alias(f"_{dst}_t"), F.col("key").alias(dst)),

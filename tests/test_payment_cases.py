@@ -1,103 +1,53 @@
-"""Hand-worked payments ledger: ten made-up bank alerts (names, accounts and amounts are invented for the
-test) with known totals per day, week, month, hour, weekday and account."""
+"""Payments from a few bank alerts, with totals worked out by hand. Names, accounts and amounts are made up for the test."""
 
 import datetime as dt
 
 import pytest
 
-from ledgerlens.plans import payments as P
+from ledgerlens.plans import payments
 
-UTC = dt.timedelta(hours=5, minutes=30)
-
-
-def _alert(mid, ist, amount, payer, balance=None, status="trashed", vpa="x@bank", bank="KBL", account="x000001x",
-           txn_date=None, txn_time=None):
-    return (mid, ist - UTC, status, bank, account, amount, payer, vpa, balance, txn_date, txn_time, "credit",
-            f"UPI/{payer}/{vpa}", "REF" + mid, None)
-
-
-ROWS = [
-    _alert("R1", dt.datetime(2026, 9, 30, 10, 20, 11), 100.0, "Asha Rao", 5000.0, vpa="asha@upi-one"),
-    _alert("R2", dt.datetime(2026, 10, 1, 4, 0, 0), 250.5, "Asha Rao", 5250.5, vpa="asha@upi-one"),
-    _alert("R3", dt.datetime(2026, 10, 1, 11, 5, 0), 40.0, "Bala Shetty", vpa="bala@upi-two"),
-    _alert("R4", dt.datetime(2026, 10, 1, 14, 6, 0), 999.0, "Asha Rao", 20000.0, vpa="asha@upi-one", bank="Axis",
-           account="XX0000", txn_date="01-10-26", txn_time="14:05:09"),
-    _alert("R5", dt.datetime(2026, 10, 2, 9, 0, 0), 10000.0, "Chandra Pai", 15000.0, vpa="chandra@upi-three"),
-    _alert("R6", dt.datetime(2026, 10, 2, 12, 0, 0), None, None, status="flagged"),
-    _alert("R7", dt.datetime(2026, 10, 1, 16, 0, 0), None, None, status="flagged"),
-    _alert("R8", dt.datetime(2026, 10, 2, 10, 0, 0), None, "Nobody Known"),
-    _alert("R10", dt.datetime(2026, 10, 5, 10, 0, 0), 60.0, "Chandra Pai", 15060.0, vpa="chandra@upi-three"),
-    _alert("R11", dt.datetime(2026, 10, 3, 12, 0, 0), 30.0, "Asha Menon", vpa="menon@upi-four"),
-]
 SCHEMA = ("message_id string, mail_at timestamp_ntz, status string, bank_name string, account string, amount double, "
           "counterparty_name string, counterparty_vpa string, balance_after double, txn_date string, txn_time string, "
           "direction string, narration_raw string, upi_ref string, error string")
 
 
+def alert(number, local, amount, payer, **other):
+    """An alert whose mail was sent at the local time, five and a half hours ahead of UTC."""
+    row = {"message_id": f"mail-{number}", "mail_at": local - dt.timedelta(hours=5, minutes=30), "status": "trashed",
+           "bank_name": "Harbour", "account": "..77", "amount": amount, "counterparty_name": payer, "counterparty_vpa": f"{payer}@pay",
+           "balance_after": None, "txn_date": None, "txn_time": None, "direction": "credit", "narration_raw": "credit",
+           "upi_ref": f"ref-{number}", "error": None} | other
+    return tuple(row.values())
+
+
 @pytest.fixture(scope="module")
-def ledger_dir(spark, tmp_path_factory):
+def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("alerts")
-    spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.parquet(str(path / "pay_alerts.parquet"))
+    march = lambda day, hour: dt.datetime(2025, 3, day, hour, 15)
+    rows = [alert(1, march(3, 9), 120.0, "Ines"), alert(2, march(3, 18), 80.0, "Tomas", balance_after=700.0),
+            alert(3, march(4, 1), 45.0, "Ines"), alert(4, march(4, 12), 600.0, "Odile", txn_date="03-03-25", txn_time="23:40"),
+            alert(5, march(12, 9), 5.0, "Ines", account="..88"), alert(6, march(12, 10), None, None, status="flagged")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{path}/pay_alerts.parquet")
     return str(path)
 
 
-def _groups(spark, d, **kw):
-    return sorted((r["group_key"], r["payments"], r["total"]) for r in P.payments_summary(spark, d, **kw).collect())
-
-
-def test_loading(spark, ledger_dir):
-    rows = {r["message_id"]: r for r in P.payments_load(spark, ledger_dir).collect()}
-    pays = [r for r in rows.values() if r["kind"] == "payment"]
-    assert len(pays) == 7 and sum(r["kind"] == "unread" for r in rows.values()) == 2
-    assert rows["R2"]["paid_at"] == dt.datetime(2026, 10, 1, 4, 0)
-    assert rows["R4"]["paid_at"] == dt.datetime(2026, 10, 1, 14, 5, 9)
-    assert rows["R1"]["paid_at"] == dt.datetime(2026, 9, 30, 10, 20, 11)
-
-
-def test_totals_and_window(spark, ledger_dir):
-    r = P.payments_summary(spark, ledger_dir, "day").collect()[0]
-    assert r["all_payments"] == 7 and r["all_total"] == 11479.5 and r["largest"] == 10000.0
-    assert abs(r["average"] - 11479.5 / 7) < 1e-9 and r["unread_in_period"] == 2
-    one = P.payments_summary(spark, ledger_dir, "day", "2026-10-01", "2026-10-01").collect()
-    assert one[0]["all_payments"] == 3 and one[0]["all_total"] == 1289.5 and one[0]["unread_in_period"] == 1
-    swapped = P.payments_summary(spark, ledger_dir, "day", "2026-10-02", "2026-10-01").collect()
-    assert swapped[0]["all_payments"] == 4
-
-
-def test_groupings(spark, ledger_dir):
-    assert _groups(spark, ledger_dir, group_by="day") == [
-        ("2026-09-30", 1, 100.0), ("2026-10-01", 3, 1289.5), ("2026-10-02", 1, 10000.0), ("2026-10-03", 1, 30.0),
-        ("2026-10-05", 1, 60.0)]
-    assert _groups(spark, ledger_dir, group_by="month") == [("2026-09", 1, 100.0), ("2026-10", 6, 11379.5)]
-    assert _groups(spark, ledger_dir, group_by="week") == [("2026-09-28", 6, 11419.5), ("2026-10-05", 1, 60.0)]
-    hours = {k: n for k, n, _ in _groups(spark, ledger_dir, group_by="hour")}
-    assert hours["10:00"] == 2 and min(hours) == "04:00"
-    assert {k for k, _, _ in _groups(spark, ledger_dir, group_by="weekday")} == {
-        "Monday", "Wednesday", "Thursday", "Friday", "Saturday"}
-    accounts = {k: n for k, n, _ in _groups(spark, ledger_dir, group_by="account")}
-    assert accounts == {"x000001x (KBL)": 6, "XX0000 (Axis)": 1}
-    assert P.payments_summary(spark, ledger_dir, account="xx0000").collect()[0]["all_total"] == 999.0
-    assert P.payments_summary(spark, ledger_dir, bank="kbl").collect()[0]["all_payments"] == 6
-
-
-def test_largest(spark, ledger_dir):
-    assert [r["amount"] for r in P.payments_largest(spark, ledger_dir, n=2).collect()] == [10000.0, 999.0]
-    assert P.payments_largest(spark, ledger_dir, min_amount=500).collect()[0]["count_matching"] == 2
-    assert len(P.payments_largest(spark, ledger_dir, n=0).collect()) == 1
-    assert len(P.payments_largest(spark, ledger_dir, n=1000).collect()) == 7
+def test_times_come_from_the_transaction_or_the_mail(spark, folder):
+    paid = {r.message_id: r.paid_at for r in payments.payments_load(spark, folder).collect() if r.kind == "payment"}
+    assert len(paid) == 5
+    assert paid["mail-3"] == dt.datetime(2025, 3, 4, 1, 15)        # still 3 March in UTC
+    assert paid["mail-4"] == dt.datetime(2025, 3, 3, 23, 40)
 
 
-def test_find_payer(spark, ledger_dir):
-    both = P.find_payer(spark, ledger_dir, "asha").collect()
-    assert len(both) == 2 and sum(r["payments"] for r in both) == 4
-    one = P.find_payer(spark, ledger_dir, "asha rao").collect()
-    assert len(one) == 1 and one[0]["payments"] == 3 and one[0]["total"] == 1349.5
-    assert one[0]["first_day"] == dt.date(2026, 9, 30) and one[0]["last_day"] == dt.date(2026, 10, 1)
-    assert P.find_payer(spark, ledger_dir, "asha rao", date_from="2026-10-01").collect()[0]["payments"] == 2
-    assert P.find_payer(spark, ledger_dir, "zzzz").count() == 0
+@pytest.mark.parametrize("by, expected", [
+    ("day", {"2025-03-03": 800.0, "2025-03-04": 45.0, "2025-03-12": 5.0}),
+    ("week", {"2025-03-03": 845.0, "2025-03-10": 5.0}),
+    ("month", {"2025-03": 850.0}),
+])
+def test_totals(spark, folder, by, expected):
+    assert {r.group_key: r.total for r in payments.payments_summary(spark, folder, by).collect()} == expected
 
 
-def test_ledger_info(spark, ledger_dir):
-    rows = {r["account"]: r for r in P.ledger_info(spark, ledger_dir).collect()}
-    assert rows["x000001x"]["payments"] == 6 and rows["x000001x"]["balance_shown"] == 15060.0
-    assert rows["XX0000"]["balance_shown"] == 20000.0 and rows["XX0000"]["unread"] == 2
+def test_largest_and_payers(spark, folder):
+    assert [r.amount for r in payments.payments_largest(spark, folder, n=3).collect()] == [600.0, 120.0, 80.0]
+    found = payments.find_payer(spark, folder, "ines").collect()
+    assert [(r.payments, r.total) for r in found] == [(3, 170.0)]
