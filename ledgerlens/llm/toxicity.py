@@ -57,7 +57,7 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> np.ndarray:
     for _ in range(12):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - y) + penalty * w
-        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(penalty)
+        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None].astype(x.dtype)).T @ x + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
         if np.abs(step).max() < 1e-3:
@@ -65,34 +65,40 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> np.ndarray:
     return w
 
 
-def _telling(found: list[set[str]], y: np.ndarray) -> list[str]:
+def _telling(texts: Sequence[str | None], frequent: dict[str, int], y: np.ndarray) -> list[str]:
     """The features whose share of texts differs most between the labels, in standard errors."""
+    total, with_1 = np.zeros(len(frequent)), np.zeros(len(frequent))
+    for text, label in zip(texts, y):
+        at = [frequent[f] for f in features(text) & frequent.keys()]
+        total[at] += 1
+        with_1[at] += label
     n1, n0 = max(y.sum(), 1), max(len(y) - y.sum(), 1)
-    with_1 = Counter(f for s, label in zip(found, y) if label for f in s)
-    total = Counter(f for s in found for f in s)
-    score = {}
-    for f, n in total.items():
-        if n >= LEAST_TEXTS:
-            share = n / len(y)
-            score[f] = abs(with_1[f] / n1 - (n - with_1[f]) / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-9)
-    return sorted(score, key=lambda f: (-score[f], f))[:MAX_FEATURES]
+    share = total / max(len(y), 1)
+    score = np.abs(with_1 / n1 - (total - with_1) / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-9)
+    return sorted(frequent, key=lambda f: (-score[frequent[f]], f))[:MAX_FEATURES]
 
 
 def train(texts: Sequence[str | None], labels: dict[str, Sequence[int | None]]) -> Chain:
     """labels: for each category in the order of the chain, 1, 0 or None (unknown) for each text."""
-    found = [features(t) for t in texts]
     known = {c: np.array([v is not None for v in y], dtype=bool) for c, y in labels.items()}
-    marks = {c: np.array([v or 0 for v in y], dtype=float) for c, y in labels.items()}
-    chosen = sorted({f for c in labels for f in _telling([s for s, k in zip(found, known[c]) if k], marks[c][known[c]])})
+    marks = {c: np.array([v or 0 for v in y], dtype=np.float32) for c, y in labels.items()}
+    # The texts are gone through again for each step, so that the features of all of them are never held at once.
+    counts: Counter[str] = Counter()
+    for text in texts:
+        counts.update(features(text))
+    frequent = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= LEAST_TEXTS))}
+    del counts
+    chosen = sorted({f for c in labels for f in _telling(
+        [t for t, k in zip(texts, known[c]) if k], frequent, marks[c][known[c]])})
     places = {f: i for i, f in enumerate(chosen)}
-    x = np.zeros((len(texts), len(places)))
-    for row, some in enumerate(found):
-        x[row, [places[f] for f in some & places.keys()]] = 1
-    before, weights, fold = np.zeros((len(texts), 0)), [], np.arange(len(texts)) % FOLDS
+    x = np.zeros((len(texts), len(places)), dtype=np.float32)
+    for row, text in enumerate(texts):
+        x[row, [places[f] for f in features(text) & places.keys()]] = 1
+    before, weights, fold = np.zeros((len(texts), 0), np.float32), [], np.arange(len(texts)) % FOLDS
     for c in labels:
-        full = np.hstack([x, before, np.ones((len(texts), 1))])
+        full = np.hstack([x, before, np.ones((len(texts), 1), np.float32)])
         weights.append(_fit(full[known[c]], marks[c][known[c]]))
-        unseen = np.zeros(len(texts))
+        unseen = np.zeros(len(texts), np.float32)
         for k in range(FOLDS if len(weights) < len(labels) else 0):
             w = _fit(full[known[c] & (fold != k)], marks[c][known[c] & (fold != k)])
             unseen[fold == k] = 1 / (1 + np.exp(-np.clip(full[fold == k] @ w, -30, 30)))
