@@ -11,9 +11,15 @@ A block that no shingle has touched says nothing. The sketch of a linked pair mu
 sure once one of the two has more than d touched blocks; a set that has fewer is sketched again with another seed, as
 often as it takes. Either way both sets share the sketch of the one that needed fewer seeds. So no link is lost.
 
-Equal sets are one node. Each node is first compared with one other only, the smallest that shares a bucket with it; then
-just the pairs that are not yet in the same group and whose sketches are near enough are compared. So a large group of
-near copies costs in proportion to its size.
+A passage that many texts share can fill a block on its own, so texts that have nothing else in common agree there. What
+tells them apart is the stretch of blocks that follows. The blocks stand in a ring, with at most d changes over more than
+d blocks; so as many of them as there are blocks beyond d start stretches in which, after any number of blocks, fewer
+changes than blocks have been met (the cycle lemma). One of these starts is a touched block. Each key therefore carries
+the parity of the next few blocks, and only rows whose parities are that near are a pair.
+
+Equal sets are one node. Each node is first compared with one other only, the smallest that is near it in a bucket; then
+just the pairs that are not yet in the same group are compared. So a large group of near copies costs in proportion to
+its size.
 """
 
 from __future__ import annotations
@@ -32,10 +38,8 @@ from ledgerlens.llm.shingles import shingle_sets
 from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
-_FOLD = 8       # 64-bit words of the short sketch that is compared before shingles are
-_FOLDS = [f"fold{i}" for i in range(_FOLD)]
-_SKETCHED = ("id long, n_shingles long, set_a long, set_b long, blocks array<long>, "
-             + ", ".join(f"{fold} long" for fold in _FOLDS))
+_AHEAD = 4      # following blocks whose parity a key carries
+_SKETCHED = "id long, n_shingles long, set_a long, set_b long, blocks array<struct<block: long, ahead: int>>"
 
 
 def band_of(size: int, percent: int) -> int:
@@ -49,9 +53,12 @@ def most_different(band: int, percent: int) -> int:
     return int((100 - percent) / (100 + percent) * (smaller + smaller * ratio) + 1e-6)
 
 
-def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """One 64-bit key for each touched block of the set's sketches: those of its own band and of the one below."""
-    keys = []
+def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(64-bit key, 31-bit parity of the blocks that follow) of each touched block of the set's sketches.
+
+    There is a sketch for the set's own band and one for the band below.
+    """
+    keys, ahead = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int32)]
     band = band_of(len(shingles), percent)
     for level in (band, band - 1):
         bound = most_different(level, percent)
@@ -65,10 +72,13 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
                               np.uint64(1) << (spread >> np.uint64(58)))
             touched = np.flatnonzero(blocks)
             keys.append(mix(mix(blocks[touched], seed) + touched.astype(np.uint64), 1000 + level))
+            short = ((blocks ^ (blocks >> np.uint64(32))) & np.uint64(0x7FFFFFFF)).astype(np.int32)
+            following = [np.roll(short, -k) for k in range(1, min(_AHEAD, n_blocks - 1) + 1)]
+            ahead.append(np.bitwise_xor.reduce(following)[touched])
             if len(touched) > bound or len(shingles) <= bound:
                 break
             seed += 1
-    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.uint64)
+    return np.concatenate(keys), np.concatenate(ahead)
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -77,26 +87,24 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()        # of this task: of equal sets, only the first brings its blocks
         for batch in batches:
-            sizes, names, keys, folds = [], [], [], []
+            sizes, names, keys = [], [], []
             for known, shingles in zip(batch.column(0).is_valid().to_pylist(),
                                        shingle_sets(batch.column(1).to_pylist(), words)):
                 sizes.append(len(shingles))
                 names.append((int(np.add.reduce(mix(shingles, 21))), int(np.add.reduce(mix(shingles, 22)))))
                 new = known and len(shingles) > 0 and names[-1] not in seen
-                keys.append(block_keys(shingles, percent) if new else shingles[:0])
+                keys.append(block_keys(shingles, percent) if new else (shingles[:0], np.zeros(0, dtype=np.int32)))
                 if new:
                     seen.add(names[-1])
-                spread, fold = mix(shingles, 23), np.zeros(_FOLD, dtype=np.uint64)
-                np.bitwise_xor.at(fold, (spread % np.uint64(_FOLD)).astype(np.int64),
-                                  np.uint64(1) << (spread >> np.uint64(58)))
-                folds.append(fold)
+            if not sizes:
+                continue
             longs = lambda x: pa.array(np.asarray(x, dtype=np.uint64).view(np.int64), pa.int64())
-            offsets = pa.array(np.append(0, np.cumsum([len(k) for k in keys])), pa.int32())
+            offsets = pa.array(np.append(0, np.cumsum([len(k) for k, _ in keys])), pa.int32())
+            blocks = pa.StructArray.from_arrays([longs(np.concatenate([k for k, _ in keys])), pa.array(
+                np.concatenate([a for _, a in keys]), pa.int32())], names=["block", "ahead"])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), *(longs([n[i] for n in names]) for i in (0, 1)),
-                pa.ListArray.from_arrays(offsets, longs(np.concatenate(keys))),
-                *(longs([f[i] for f in folds]) for i in range(_FOLD))], names=[
-                "id", "n_shingles", "set_a", "set_b", "blocks", *_FOLDS])
+                pa.ListArray.from_arrays(offsets, blocks)], names=["id", "n_shingles", "set_a", "set_b", "blocks"])
 
     return docs.mapInArrow(sketch, _SKETCHED)
 
@@ -136,27 +144,29 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         F.min("id").alias("node")), "set-owners")
     owned = materialize(named.join(owners, ["set_a", "set_b"], "left").select("id", "n_shingles", "node"), "owners")
 
-    # Buckets: nodes that agree in a block of the sketch. The smallest node of each stands for it.
+    # Buckets: nodes that agree in a block of the sketch. One shuffle by block serves both steps: equal sets of
+    # different tasks become one node, and blocks of a single node go.
     same_block = Window.partitionBy("block")
-    found = sketched.select("id", F.explode("blocks").alias("block")).select(
-        "id", "block", F.min("id").over(same_block).alias("low"), F.max("id").over(same_block).alias("high"))
-    found = materialize(found.where("low < high").select("id", "block"), "shared-blocks")
-    # One shuffle by block serves both steps: equal sets of different tasks become one node, and single nodes go.
-    held = found.join(owned.select("id", "node").distinct(), "id").select("node", "block").repartition("block").distinct()
-    buckets = held.select("node", "block", F.min("node").over(same_block).alias("first"), F.max("node").over(
-        same_block).alias("last"))
-    buckets = materialize(buckets.where("first < last").select("node", "block", "first"), "buckets")
-    short = materialize(sketched.join(buckets.select(F.col("node").alias("id")).distinct(), "id").select(
-        F.col("id").alias("node"), F.col("n_shingles").alias("n"), *_FOLDS), "short-sketches")
-    firsts = buckets.where("node > first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a"))
-    links = _linked(_near(firsts, short, percent), rows, words, percent)
+    found = sketched.select("id", F.inline("blocks")).select(
+        "id", "block", "ahead", F.min("id").over(same_block).alias("low"), F.max("id").over(same_block).alias("high"))
+    found = materialize(found.where("low < high").select("id", "block", "ahead"), "shared-blocks")
+    nodes = owned.select("id", "node", F.col("n_shingles").cast("int").alias("n")).distinct()
+    held = found.join(nodes, "id").select("node", "n", "block", "ahead").repartition("block").distinct()
+    b = held.select("*", F.min(F.struct("node", "n", "ahead")).over(same_block).alias("a"),
+                    F.max("node").over(same_block).alias("last")).where("a.node < last")
+    buckets = materialize(b.select("node", "n", "block", "ahead", F.when(
+        (F.col("a.node") < F.col("node")) & _may_link(percent, b=""), F.col("a.node")).alias("first")), "buckets")
+    firsts = buckets.where("first is not null").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a"))
+    links = _linked(firsts, rows, words, percent)
     labels = connected_components(links)
 
     # What is left: pairs of a bucket that are not in one group yet.
-    short = short.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    labelled = buckets.select("node", "block").join(short, "node").repartition("block")
-    rest = labelled.alias("a").join(labelled.alias("b"), F.expr("a.block = b.block and a.node < b.node and "
-                                                                "a.component <> b.component") & _may_link(percent))
+    labelled = buckets.select("node", "n", "block", "ahead").join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).repartition("block")
+    mixed = labelled.select("*", F.min("component").over(same_block).alias("low"),
+                            F.max("component").over(same_block).alias("high")).where("low < high").drop("low", "high")
+    rest = mixed.alias("a").join(mixed.alias("b"), F.expr(
+        "a.block = b.block and a.node < b.node and a.component <> b.component") & _may_link(percent))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = links.union(_linked(rest, rows, words, percent))
     copies = owned.where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
@@ -165,17 +175,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and short sketches of the rows a and b leave room for a link."""
-    differ = sum((F.bit_count(F.col(f"a.{fold}").bitwiseXOR(F.col(f"b.{fold}"))) for fold in _FOLDS), F.lit(0))
-    n_a, n_b = F.col("a.n"), F.col("b.n")
-    return ((100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b))
-            & ((100 + percent) * differ <= (100 - percent) * (n_a + n_b)))
-
-
-def _near(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
-    both = pairs.alias("p").join(short.alias("a"), F.expr("p.a = a.node")).join(short.alias("b"), F.expr("p.b = b.node"))
-    return both.where(_may_link(percent)).select("p.a", "p.b")
+def _may_link(percent: int, a: str = "a.", b: str = "b.") -> Column:
+    """Whether the sizes of two rows of a bucket, and the blocks that follow in their sketches, leave room for a link."""
+    n_a, n_b = F.col(f"{a}n"), F.col(f"{b}n")
+    changes = F.bit_count(F.col(f"{a}ahead").bitwiseXOR(F.col(f"{b}ahead")))
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (changes <= _AHEAD)
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
