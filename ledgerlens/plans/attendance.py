@@ -128,6 +128,23 @@ def first_punches(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.slice("_m", 2, F.greatest(F.size("_m") - 1, F.lit(0))).cast("array<int>").alias("later_ins"))
 
 
+def performance_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee, month and category: target against achieved quantity and amount, and the amount earned.
+
+    Only the latest export of an employee's month counts. Names that match nobody in the staff list are left out.
+    """
+    charts = match_staff(read_table(spark, data_dir, "target_charts"), read_table(spark, data_dir, "staff"), exact_first=False)
+    month = Window.partitionBy("emp_code", "month")
+    latest = charts.where("emp_code is not null").withColumnRenamed("chart_month", "month").withColumn(
+        "latest", F.max("exported_at").over(month)).where("exported_at <=> latest")
+    sums = latest.groupBy("emp_code", "month", F.lower(F.trim("category")).alias("category")).agg(
+        *[F.sum(c).alias(c) for c in ("target_qty", "achieved_qty", "target_amount", "achieved_amount")],
+        F.sum("earned_amount").alias("earned"))
+    return sums.withColumn("achieved_pct", F.when(
+        F.col("target_qty") > 0, 100 * F.col("achieved_qty") / F.col("target_qty"))).withColumn(
+        "total_earned", F.coalesce(F.sum("earned").over(month), F.lit(0.0)))
+
+
 def open_days_frame(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     p = punches(spark, data_dir)
     raw = read_table(spark, data_dir, "attendance").withColumn("day", _att_date())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,30 @@ def find_product(spark: SparkSession, data_dir: str, term: str = "tab", branch:
             .select("branch_code", "branch", "pos", "product", "place", "kind", "placed", "moved", "mark"))
 
 
+def place_contents(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """What belongs in each bin, rack and parking place of every branch, as a sheet to fill or check the place.
+
+    ``place`` is compared by its letters and digits only. A branch without a place of that name gives the places that
+    end with it, if it has four characters or more ('B3' alone would fit too many).
+    """
+    letters = F.upper(F.regexp_replace("code", "^[0-9]+", "")).alias("letters")
+    names = read_table(spark, data_dir, "branch_codes").groupBy(letters).agg(
+        F.max_by("branch", F.struct("code", "branch")).alias("branch"))
+    product = F.upper(F.trim("product"))
+    sheets = read_table(spark, data_dir, "rack_items").distinct().groupBy("branch_code", "place", "kind").agg(
+        F.countDistinct(product).alias("products"), F.countDistinct(F.when(F.col("placed"), product)).alias("placed"),
+        F.sum("avg_month").alias("monthly_packs"),
+        F.sort_array(F.collect_list(F.struct("product", "pack", "avg_month", "mark", "moved", "placed"))).alias("items"))
+    if place is not None:
+        said = re.sub("[^A-Z0-9]", "", place.upper())
+        name = F.regexp_replace(F.upper("place"), "[^A-Z0-9]", "")
+        known = F.max(name == said).over(Window.partitionBy("branch_code"))
+        ending = name.endswith(said) if len(said) >= 4 else F.lit(False)
+        sheets = sheets.withColumn("known", known).where((name == said) | (~F.col("known") & ending))
+    return sheets.join(names, F.upper("branch_code") == F.col("letters"), "left").select(
+        "branch_code", "place", "kind", "branch", "products", "placed", "monthly_packs", "items")
+
+
 def place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: bins per section, racks, parking places, products planned and placed; plus 'ALL' rows."""
     items = read_table(spark, data_dir, "rack_items")
