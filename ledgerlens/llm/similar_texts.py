@@ -19,7 +19,9 @@ the parity of the next few blocks, and only rows whose parities are that near ar
 
 Equal sets are one node. Each node is first compared with one other only, the smallest that is near it in a bucket; then
 just the pairs that are not yet in the same group are compared. So a large group of near copies costs in proportion to
-its size.
+its size. Versions of one text that lie just beyond the limit share blocks too, and no group takes them in. Therefore a
+pair is only formed if a second sketch, a fixed number of parity bits over the whole set, leaves room for a link: its
+Hamming distance, too, is never more than the number of shingles in which the sets differ.
 """
 
 from __future__ import annotations
@@ -39,7 +41,9 @@ from ledgerlens.session import materialize
 from ledgerlens.sources.tables import read_table
 
 _AHEAD = 4      # following blocks whose parity a key carries
-_SKETCHED = "id long, n_shingles long, set_a long, set_b long, blocks array<struct<block: long, ahead: int>>"
+_PARITY = 16     # words of 64 parity bits over a whole set
+_SKETCHED = ("id long, n_shingles long, set_a long, set_b long, parity array<long>, "
+             "blocks array<struct<block: long, ahead: int>>")
 
 
 def band_of(size: int, percent: int) -> int:
@@ -81,17 +85,26 @@ def block_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(keys), np.concatenate(ahead)
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """(_PARITY,): each shingle flips one bit."""
+    spread = mix(shingles, 31)
+    bits = np.zeros(_PARITY, dtype=np.uint64)
+    np.bitwise_xor.at(bits, (spread % np.uint64(_PARITY)).astype(np.int64), np.uint64(1) << (spread >> np.uint64(58)))
+    return bits
+
+
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """docs: id, text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()        # of this task: of equal sets, only the first brings its blocks
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, keys, parity = [], [], [], []
             for known, shingles in zip(batch.column(0).is_valid().to_pylist(),
                                        shingle_sets(batch.column(1).to_pylist(), words)):
                 sizes.append(len(shingles))
                 names.append((int(np.add.reduce(mix(shingles, 21))), int(np.add.reduce(mix(shingles, 22)))))
+                parity.append(parity_bits(shingles))
                 new = known and len(shingles) > 0 and names[-1] not in seen
                 keys.append(block_keys(shingles, percent) if new else (shingles[:0], np.zeros(0, dtype=np.int32)))
                 if new:
@@ -104,7 +117,10 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 np.concatenate([a for _, a in keys]), pa.int32())], names=["block", "ahead"])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), *(longs([n[i] for n in names]) for i in (0, 1)),
-                pa.ListArray.from_arrays(offsets, blocks)], names=["id", "n_shingles", "set_a", "set_b", "blocks"])
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * _PARITY, pa.int32()),
+                                         longs(np.concatenate(parity))),
+                pa.ListArray.from_arrays(offsets, blocks)],
+                names=["id", "n_shingles", "set_a", "set_b", "parity", "blocks"])
 
     return docs.mapInArrow(sketch, _SKETCHED)
 
@@ -165,8 +181,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         "component", F.coalesce("component", "node")).repartition("block")
     mixed = labelled.select("*", F.min("component").over(same_block).alias("low"),
                             F.max("component").over(same_block).alias("high")).where("low < high").drop("low", "high")
-    rest = mixed.alias("a").join(mixed.alias("b"), F.expr(
-        "a.block = b.block and a.node < b.node and a.component <> b.component") & _may_link(percent))
+    # Rows that have a partner at all, each once; only these are sent with their parity bits.
+    apart = F.expr("a.block = b.block and a.component <> b.component") & _may_link(percent)
+    mixed = mixed.alias("a").join(mixed.alias("b"), apart, "left_semi")
+    parity = sketched.select(F.col("id").alias("node"), "parity").distinct()
+    mixed = materialize(mixed.join(parity, "node"), "mixed-buckets")
+    changes = sum(F.bit_count(F.col("a.parity")[i].bitwiseXOR(F.col("b.parity")[i])) for i in range(_PARITY))
+    rest = mixed.alias("a").join(mixed.alias("b"), apart & F.expr("a.node < b.node") & (
+        changes * (100 + percent) <= (100 - percent) * (F.col("a.n") + F.col("b.n"))))
     rest = rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
     links = links.union(_linked(rest, rows, words, percent))
     copies = owned.where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from ledgerlens.llm import benchmark_overlap, fingerprints, repeated_lines, similar_texts
@@ -122,3 +123,13 @@ def test_benchmark_passages_with_replaced_words(spark):
     kept = benchmark_overlap.without_benchmark(docs, items)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6, 7}
     assert benchmark_overlap.without_benchmark(docs, items.where("false")).count() == 7
+
+
+def test_parity_bits_never_tell_more_changes_than_there_are():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 1 << 63, size // 7, dtype=np.uint64)])
+        changed = similar_texts.parity_bits(a) ^ similar_texts.parity_bits(b)
+        assert int(np.bitwise_count(changed).sum()) <= len(np.setxor1d(a, b))
+    assert not similar_texts.parity_bits(a[:0]).any()
