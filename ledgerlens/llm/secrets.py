@@ -16,28 +16,55 @@ NEIGHBOURS = 3              # words before a candidate that are looked at
 DICTIONARY_LEAST = 20       # a word this frequent in the documents is in the dictionary
 # Words that introduce credentials.
 KEY_WORDS = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)"
-_VALUE = r"([A-Za-z0-9+/_-]{8,}={0,2})[^A-Za-z0-9]*$"
+# The same, directly before a value: password=, "token": ", Bearer, the secret is.
+_LEADS = KEY_WORDS + r"[\w-]{0,30}[\"']?\s*([:=]+>?|\bis\b)?\s*[\"'`(<]*$"
+_NAME = (r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)"
+         r"[\w-]{0,30}")
+# A word is read as gaps and values. A value is what a credential's name, the user in an address or an opening quote leads
+# to, with any signs, or else a run of the signs that keys are written in.
+_PIECE = (r"(?i)([^A-Za-z0-9+/_-]*?(?:(?<=:)//)?)("
+          r"(?<=" + _NAME + r"[\"']?[:=]{1,2}[\"']?)[^\s\"'&,;<>(){}\[\]][^\s\"'&,;<>]{3,}(?:(?=[\"'])|(?<=[a-z0-9+/=_-]))"
+          r"|(?<=://[^\s/:@]{1,64}:)[^\s/@]+(?=@)"
+          r"|(?<=^[\"'])[^\s\"':=&?,;]+={0,2}(?=[\"'])"
+          r"|[A-Za-z0-9+/_-]+={0,2}(?![A-Za-z0-9]))")
+LEAD_SIGNS = 200            # of the words before, as many signs are looked at
 FEATURES = ("length", "changes", "digits", "capitals", "distinct_signs", "dictionary", "path", "assigned", "key_word",
             "key_word_after")
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, row, word_no, value, before, after): strings of eight signs or more with a digit among them.
+    """(key, row, word_no, part_no, value, before, after): every string that may be a secret.
 
-    `before` has what leads to the value: the three words before and the start of its own word.
+    These are strings of eight signs or more with a digit among them, and any of four signs or more that a credential word
+    leads to. A word can hold several; part_no counts its parts. `before` has what leads to the value: the three words
+    before and the parts before it in its own word.
     """
+    lead = lambda words, i: F.array_join(F.slice(
+        words, F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))), " ")
     words = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), F.inline(let(
-        F.split(text, r"\s+"), lambda words: F.transform(
-            F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (F.length(F.get(words, i)) >= 8)
-                     & F.get(words, i).rlike(r"\d") & F.get(words, i).rlike(_VALUE)),
-            lambda i: F.struct(i.alias("word_no"), F.get(words, i).alias("word"), F.array_join(F.slice(
-                words, F.greatest(i + 1 - NEIGHBOURS, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))), " ").alias("lead"),
-                F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"))))))
-    value = F.regexp_extract("word", _VALUE, 1)
-    return words.select("key", "row", "word_no", value.alias("value"), F.concat(
-        "lead", F.lit(" "), F.left("word", F.length("word") - F.length(
-            F.regexp_extract("word", _VALUE, 0)))).alias("before"), "after").where(
-        F.col("value").rlike(r"\d")).distinct()
+        F.struct(F.split(text, r"\s+").alias("words"), F.col(text).rlike(KEY_WORDS).alias("named")),
+        lambda doc: F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(doc["words"]) - 1), lambda i: (
+                (F.length(F.get(doc["words"], i)) >= 8) & F.get(doc["words"], i).rlike(r"\d"))
+                | (doc["named"] & (F.length(F.get(doc["words"], i)) >= 4)
+                   & F.concat_ws(" ", lead(doc["words"], i), F.get(doc["words"], i)).rlike(KEY_WORDS))),
+            lambda i: F.struct(
+                i.alias("word_no"), F.get(doc["words"], i).alias("word"),
+                F.right(lead(doc["words"], i), F.lit(LEAD_SIGNS)).alias("lead"),
+                F.coalesce(F.get(doc["words"], i + 1), F.lit("")).alias("next"))))))
+    parts = words.select("key", "row", "word_no", F.inline(let(
+        F.struct(F.regexp_extract_all("word", F.lit(_PIECE), 0).alias("pieces"),
+                 F.regexp_extract_all("word", F.lit(_PIECE), 1).alias("gaps"),
+                 F.regexp_extract_all("word", F.lit(_PIECE), 2).alias("values"), "lead", "next"),
+        lambda word: F.transform(word["values"], lambda value, k: F.struct(
+            k.alias("part_no"), value.alias("value"), F.concat(
+                F.when(k < NEIGHBOURS, F.concat(word["lead"], F.lit(" "))).otherwise(""),
+                F.array_join(F.slice(word["pieces"], F.greatest(k + 1 - NEIGHBOURS, F.lit(1)),
+                                     F.least(k, F.lit(NEIGHBOURS))), ""),
+                F.get(word["gaps"], k)).alias("before"),
+            F.coalesce(F.get(word["values"], k + 1), word["next"]).alias("after"))))))
+    return parts.where((F.length("value") >= 8) & F.col("value").rlike(r"\d")
+                       | (F.length("value") >= 4) & F.col("before").rlike(_LEADS)).distinct()
 
 
 def dictionary(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -69,7 +96,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text
     """Each candidate with the forest's probability that it is a secret.
 
     findings: (key, value, is_secret), candidates that people or a verifier have judged, in these documents. Returns
-    (key, word_no, value_sha256, value_length, probability, is_secret); the value itself isn't repeated. Null and empty
+    (key, word_no, part_no, value_sha256, value_length, probability, is_secret); the value itself isn't repeated. Null and empty
     texts have no candidates. Equal rows count once. If the findings don't hold both labels there is nothing to tell
     apart: every candidate gets their only label, or null without any.
     """
@@ -86,5 +113,5 @@ def find_secrets(docs: DataFrame, findings: DataFrame, key: str = "doc_id", text
     else:
         scored = found.withColumn("probability", F.lit(float(kinds[0]) if kinds else None).cast("double"))
     return scored.select(
-        F.col("key").alias(key), "word_no", F.sha2("value", 256).alias("value_sha256"),
+        F.col("key").alias(key), "word_no", "part_no", F.sha2("value", 256).alias("value_sha256"),
         F.length("value").alias("value_length"), "probability", (F.col("probability") >= 0.5).alias("is_secret"))
