@@ -1,16 +1,21 @@
-"""Licences named or quoted in documents, recognised sentence by sentence."""
+"""Licences named or quoted in documents, recognised by the wording of their texts and notices."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.expressions import let
 from ledgerlens.sources.tables import read_table
 
-# Sentences of public licence texts and notices, by identifier.
-SENTENCES = {
-    "mit-notice": ("Released under the MIT License.", "Licensed under the MIT License.",
-                   "This project is licensed under the MIT License.", "SPDX-License-Identifier: MIT"),
+# Wordings of public licence texts and notices, by identifier. They are found anywhere in a text, whatever their line
+# breaks, comment signs and punctuation; so each holds only what all its users write alike.
+WORDINGS = {
+    "mit-notice": ("Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
+                   "SPDX-License-Identifier: Apache-2.0 OR MIT"),
+    "mit-0-notice": ("SPDX-License-Identifier: MIT-0",),
     "mit-grant": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
                   "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
@@ -18,17 +23,36 @@ SENTENCES = {
                   "furnished to do so, subject to the following conditions:",),
     "mit-condition": ("The above copyright notice and this permission notice shall be included in all copies or "
                       "substantial portions of the Software.",),
-    "apache-notice": ("Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
-                      "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                      "except in compliance with the License."),
-    "apache-copy": ("You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-                    "You may obtain a copy of the License at"),
-    "gpl3-notice": ("This work is licensed under the GNU General Public License, version 3.",
-                    "Licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only",
-                    "SPDX-License-Identifier: GPL-3.0-or-later"),
-    "gpl-grant": ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                  "General Public License as published by the Free Software Foundation, either version 3 of the "
-                  "License, or (at your option) any later version.",),
+    "apache-notice": ("Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
+                      "SPDX-License-Identifier: MIT OR Apache-2.0", "Apache License Version 2.0, January 2004"),
+    "apache-copy": ("You may obtain a copy of the License at",),
+    "gpl2-notice": ("Licensed under the GNU General Public License, version 2", "SPDX-License-Identifier: GPL-2.0",
+                    "GNU General Public License Version 2, June 1991"),
+    "gpl2-grant": ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+                   "GNU General Public License as published by the Free Software Foundation; version 2",
+                   "GNU General Public License version 2 as published by the Free Software Foundation",
+                   "GNU General Public License, version 2, as published by the Free Software Foundation"),
+    "gpl3-notice": ("Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0",
+                    "GNU General Public License Version 3, 29 June 2007"),
+    "gpl-grant": ("GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+                  "GNU General Public License as published by the Free Software Foundation, version 3",
+                  "GNU General Public License version 3 as published by the Free Software Foundation"),
+    "lgpl2-notice": ("GNU Library General Public License as published by the Free Software Foundation; either version 2 of "
+                     "the License", "SPDX-License-Identifier: LGPL-2.0"),
+    "lgpl21-notice": ("GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                      "the License", "GNU Lesser General Public License as published by the Free Software Foundation; "
+                      "version 2.1", "Licensed under the GNU Lesser General Public License, version 2.1",
+                      "SPDX-License-Identifier: LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    "lgpl3-notice": ("GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of "
+                     "the License", "GNU Lesser General Public License as published by the Free Software Foundation, version 3",
+                     "Licensed under the GNU Lesser General Public License, version 3",
+                     "SPDX-License-Identifier: LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    "agpl3-notice": ("GNU Affero General Public License as published by the Free Software Foundation, either version 3 of "
+                     "the License", "GNU Affero General Public License as published by the Free Software Foundation, version 3",
+                     "Licensed under the GNU Affero General Public License, version 3",
+                     "SPDX-License-Identifier: AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    "mpl2-notice": ("subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0",
+                    "Licensed under the Mozilla Public License, version 2.0", "Mozilla Public License Version 2.0"),
     "bsd-grant": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:",),
     "bsd-source": ("Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -36,61 +60,69 @@ SENTENCES = {
     "bsd-binary": ("Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
                    "and the following disclaimer in the documentation and/or other materials provided with the "
                    "distribution.",),
-    "bsd-names": ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                  "promote products derived from this software without specific prior written permission.",),
+    "bsd-names": ("nor the names of its contributors may be used to endorse or promote products derived from this software "
+                  "without specific prior written permission.",),
+    "bsd2-notice": ("SPDX-License-Identifier: BSD-2-Clause",),
+    "bsd3-notice": ("SPDX-License-Identifier: BSD-3-Clause",),
     "isc-grant": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
                   "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
-                  "copies.",),
-    "cc-by-notice": ("Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0",
-                     "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "cc-by-nc-notice": ("Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0",
-                        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                        "License."),
-    "cc-by-sa-notice": ("Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"),
-    "reserved": ("All rights reserved.",),
+                  "copies.", "SPDX-License-Identifier: ISC"),
+    "cc0-notice": ("waived all copyright and related or neighboring rights to", "SPDX-License-Identifier: CC0-1.0",
+                   "CC0 1.0 Universal"),
+    "cc-by-notice": ("Licensed under CC BY 4.0", "SPDX-License-Identifier: CC-BY-4.0",
+                     "licensed under a Creative Commons Attribution 4.0 International License"),
+    "cc-by-nc-notice": ("Licensed under CC BY-NC 4.0", "SPDX-License-Identifier: CC-BY-NC-4.0",
+                        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "cc-by-sa-notice": ("Licensed under CC BY-SA 4.0", "SPDX-License-Identifier: CC-BY-SA-4.0",
+                        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "reserved": ("All rights reserved",),
 }
 
-# Licence, and the sentences that must follow each other (others may stand between). Of rules that begin with the same
-# sentence the longest that is met counts.
+# Licence, and the wordings that must follow each other (others may stand between). Of rules that are met from the same
+# place on, the one with most wordings counts, then the one that reaches farthest.
 RULES = (
     ("MIT", ("mit-notice",)),
+    ("MIT-0", ("mit-0-notice",)),
     ("MIT", ("mit-grant", "mit-condition")),
     ("Apache-2.0", ("apache-notice",)),
     ("Apache-2.0", ("apache-notice", "apache-copy")),
+    ("GPL-2.0", ("gpl2-notice",)),
+    ("GPL-2.0", ("gpl2-grant",)),
     ("GPL-3.0", ("gpl3-notice",)),
     ("GPL-3.0", ("gpl-grant",)),
+    ("LGPL-2.0", ("lgpl2-notice",)),
+    ("LGPL-2.1", ("lgpl21-notice",)),
+    ("LGPL-3.0", ("lgpl3-notice",)),
+    ("AGPL-3.0", ("agpl3-notice",)),
+    ("MPL-2.0", ("mpl2-notice",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("BSD-2-Clause", ("bsd2-notice",)),
+    ("BSD-3-Clause", ("bsd3-notice",)),
     ("ISC", ("isc-grant",)),
+    ("CC0-1.0", ("cc0-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("all rights reserved", ("reserved",)),
 )
+# Every wording has one of these words; texts without them need no closer look.
+ANY_WORDING = r"(?i)licen[cs]e|permission|redistribution|rights|universal"
+_LINE_START = r"[ \t#*/;-]"
 
 
 def sentences(text: Column) -> Column:
     """array<string>: the sentences of a text.
 
-    They end at a full stop with a blank behind, and at a line break, unless a word or comma stands before it and a small
-    letter behind it: then the sentence was wrapped.
+    They end at a full stop with a gap behind, at a blank line (comment signs may stand in it) and before a numbered item.
     """
-    return F.split(text, r"(?<![\p{L},])[\r\n]+|[\r\n]+(?!\s*\p{Ll})|(?<=[.!?])[ \t]+")
-
-
-def normalised(sentence: Column) -> Column:
-    """Lower case, list numbers and comment signs at the start dropped, other signs and gaps as one blank."""
-    bare = F.regexp_replace(F.lower(sentence), r"^[\s#*/;-]*(?:\(?\d{1,2}[.)]\s+)?", "")
-    return F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
+    return F.split(text, r"(?<=[.!?])(?<!(?:^|[\r\n])" + _LINE_START + r"{0,20}\(?\d{1,2}\.)\s+"
+                   r"|\r?\n(?:" + _LINE_START + r"*+\r?\n)++|[\r\n]++(?=" + _LINE_START + r"*+\(?\d{1,2}[.)]\s)")
 
 
-def known_sentences(spark: SparkSession) -> DataFrame:
-    """(sentence, place, first): each sentence of SENTENCES, normalised. A notice that holds several sentences when it
-    is cut is known by each of them in turn; `first` tells the one that carries the identifier."""
-    rows = [(name, wording) for name, wordings in SENTENCES.items() for wording in wordings]
-    table = spark.createDataFrame(rows, "name string, wording string")
-    cut = table.select("name", F.posexplode(sentences(F.col("wording"))).alias("place", "part"))
-    return cut.where("place = 0").select("name", normalised(F.col("part")).alias("sentence")).distinct()
+def normalised(text: Column) -> Column:
+    """Lower case, with a blank for all signs and gaps between two words."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
 def licence_findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,35 +131,47 @@ def licence_findings(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     first_sentence and last_sentence count the document's sentences from 0. Documents without a licence, null and empty
     texts have no row. Rows with equal keys are told apart by their text; equal rows count once.
     """
-    known = F.broadcast(known_sentences(docs.sparkSession))     # a fixed list
-    longest = max(len(w) for wordings in SENTENCES.values() for w in wordings) + 20
-    cut = docs.select(F.col(key).alias("key"), F.xxhash64(key, text).alias("row"),
-                      F.posexplode(sentences(F.col(text))).alias("place", "part"))
-    met = cut.where(F.length("part").between(8, longest)).withColumn("sentence", normalised(F.col("part"))).join(
-        known, "sentence")
-    # The first place of each identifier and, for later sentences of a rule, all places; at most one entry per sentence.
-    ids = met.groupBy("key", "row").agg(F.array_sort(F.collect_set(F.struct("place", "name"))).alias("ids"))
-    found = ids.select("key", "row", "ids", F.explode(F.array(*(_match(names, licence) for licence, names in RULES))).alias(
-        "found")).where("found is not null").select("key", "row", "found.*")
-    longer = found.groupBy("key", "row", "first_sentence").agg(F.max(F.struct(
-        F.size("sentence_ids"), "licence", "last_sentence", "sentence_ids")).alias("best"))
+    met = docs.where(F.col(text).rlike(ANY_WORDING)).select(
+        F.col(key).alias("key"), F.xxhash64(key, text).alias("row"), F.col(text).alias("text"),
+        let(F.concat(F.lit(" "), normalised(F.col(text)), F.lit(" ")), _matches).alias("met")).where(F.size("met") > 0)
+    # How many signs of the normalised text each sentence takes.
+    sized = met.select("key", "row", "met", F.transform(sentences(F.col("text")), lambda s: let(
+        F.length(normalised(s)), lambda n: F.when(n > 0, n + 1).otherwise(0))).alias("sizes"))
+    found = sized.select("key", "row", "sizes", F.inline("met"))
+    longer = found.groupBy("key", "row", "first").agg(F.max(F.struct(
+        F.size("sentence_ids"), "last", "licence", "sentence_ids", "sizes")).alias("best"))
     return longer.groupBy("key", "row", "best.licence").agg(F.min(F.struct(
-        "first_sentence", "best.last_sentence", "best.sentence_ids")).alias("at")).select(
-        F.col("key").alias(key), "licence", "at.*")
-
-
-def _match(names: tuple[str, ...], licence: str) -> Column:
-    """Where the identifiers ``names`` follow each other in `ids`, each at its first place after the one before."""
-    at = F.lit(-1)
-    places = []
-    for name in names:
-        after = at
-        at = F.array_min(F.transform(F.filter("ids", lambda x: (x["name"] == name) & (x["place"] > after)),
-                                     lambda x: x["place"]))
-        places.append(at)
-    return F.when(at.isNotNull(), F.struct(
-        F.lit(licence).alias("licence"), places[0].alias("first_sentence"), at.alias("last_sentence"),
-        F.array(*map(F.lit, names)).alias("sentence_ids")))
+        "first", "best.last", "best.sentence_ids", "best.sizes")).alias("at")).select(
+        F.col("key").alias(key), "licence", _sentence_at(F.col("at.first")).alias("first_sentence"),
+        _sentence_at(F.col("at.last") - 2).alias("last_sentence"), "at.sentence_ids")
+
+
+def _matches(words: Column) -> Column:
+    """The rules that a normalised text meets, each with the places of the blank before its first
+    wording and of the blank after its last one.
+
+    The wordings of a rule follow each other, each at its first place after the one before."""
+    wording = lambda text: F.lit(" " + " ".join(re.findall(r"[^\W_]+", text.lower())) + " ")
+    rules = F.array(*(F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, names)).alias("sentence_ids"), F.array(
+        *(F.array(*map(wording, WORDINGS[name])) for name in names)).alias("steps")) for licence, names in RULES))
+
+    def follow(at: Column, wordings: Column) -> Column:
+        # Of wordings at one place the longest counts. Its last blank can begin the next one.
+        places = F.transform(wordings, lambda w: F.struct(F.position(w, words, at["last"]).alias("at"), (-F.length(w)).alias("size")))
+        return let(F.array_min(F.filter(places, lambda x: x["at"] > 0)), lambda hit: F.struct(
+            F.coalesce(at["first"], hit["at"]).alias("first"), (hit["at"] - hit["size"] - 1).alias("last")))
+
+    start = F.struct(F.lit(None).cast("int").alias("first"), F.lit(1).alias("last"))
+    return F.filter(F.transform(rules, lambda rule: let(F.aggregate(rule["steps"], start, follow), lambda at: F.struct(
+        rule["licence"].alias("licence"), at["first"].alias("first"), at["last"].alias("last"),
+        rule["sentence_ids"].alias("sentence_ids")))), lambda rule: rule["last"].isNotNull())
+
+
+def _sentence_at(place: Column) -> Column:
+    """The number of the sentence that holds a place of the normalised text, from the sizes of the sentences."""
+    return F.aggregate("at.sizes", F.struct(place.alias("left"), F.lit(0).alias("number")), lambda at, size: F.when(
+        at["left"] > size, F.struct((at["left"] - size).alias("left"), (at["number"] + 1).alias("number"))).otherwise(
+        F.struct(F.lit(0).alias("left"), at["number"].alias("number"))), lambda at: at["number"])
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
