@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.training import labelled_texts
 from ledgerlens.sources.tables import read_table
 
 WIDTH, FILTERS, CHUNK = 6, 16, 256
@@ -67,13 +68,15 @@ def score(net: Network, texts: Sequence[str | None]) -> np.ndarray:
 
 
 def train(texts: Sequence[str | None], labels: Sequence[int], seed: int = 0) -> Network:
-    """Gradient descent (Adam) on the logistic loss; both labels weigh the same in total."""
+    """Gradient descent (Adam) on the logistic loss; both labels weigh the same in total. Without texts the network answers one
+    half to everything."""
     rng = np.random.default_rng(seed)
     labels = np.asarray(labels, dtype=np.float32)
-    weigh = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-6), 0.5 / max(1 - labels.mean(), 1e-6)).astype(np.float32)
+    good = labels.mean() if len(labels) else 0.5
+    weigh = np.where(labels == 1, 0.5 / max(good, 1e-6), 0.5 / max(1 - good, 1e-6)).astype(np.float32)
     weigh = np.minimum(weigh, 20)
     net = Network(rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
-                  rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), 0.0)
+                  rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32) * bool(len(labels)), 0.0)
     weights = [net.table, net.bias, net.out, np.zeros(1, np.float32)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     coded = [np.frombuffer((t or "").encode("utf-8", "surrogatepass").ljust(1, b"\0") + bytes(WIDTH - 1),
@@ -126,18 +129,13 @@ def quality_score(text: Column, net: Network) -> Column:
     return scored(F.coalesce(text, F.lit("")))
 
 
-def train_on(labelled: DataFrame, key: str, text: str, label: str) -> Network:
-    """Learn from at most MAX_TRAINING_ROWS rows with a label of 0 or 1, spread by a hash of their key."""
-    rows = labelled.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(MAX_TRAINING_ROWS)
-    rows = rows.select(F.col(text).alias("text"), F.col(label).alias("label")).collect()
-    return train([r.text for r in rows], [r.label for r in rows])
-
-
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document. A fifth of the documents, by checksum of the id, is held out from learning."""
+    """Score every document. A fifth of the documents, by checksum of the id, is held out from learning. Without labels every
+    score is one half."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    net = train_on(docs.where("not held_out").join(labels, "doc_id"), "doc_id", "text", "quality")
+    labels = read_table(spark, data_dir, "labels").where(F.col("quality").isin(0, 1))
+    rows = labelled_texts(docs.where("not held_out"), labels, {"is_good": F.col("quality") == 1}, MAX_TRAINING_ROWS)
+    net = train([r.text for r in rows], [r.is_good for r in rows])
     return docs.select("doc_id", "held_out", quality_score(F.col("text"), net).alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -13,7 +13,7 @@ import numpy as np
 from ledgerlens.llm.perfect_hash import mix
 
 _BASE = np.uint64(0x100000001B3)
-_CHUNK_BYTES = 2_000_000
+_CHUNK_BYTES = 500_000
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -36,7 +36,8 @@ def _chunk_sets(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
         letters = data[np.flatnonzero(~gap)]
         firsts = np.cumsum(sizes) - sizes
         within = np.arange(len(letters)) - np.repeat(firsts, sizes)
-        words = mix(np.add.reduceat(mix(_LOWER, 3)[letters] * _powers(int(sizes.max()))[within], firsts), 5)
+        # Each letter is scrambled with its place, so that no pattern of letters can cancel out in the sum.
+        words = mix(np.add.reduceat(mix(mix(_LOWER, 3)[letters] + within.astype(np.uint64) * _BASE, 4), firsts), 5)
         grams = words.copy()
         for k in range(1, size):
             grams[:-k] = mix(grams[:-k], k) + words[k:]

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.training import labelled_texts
 from ledgerlens.sources.tables import read_table
 
 MAX_TRAINING_ROWS = 8000    # labelled texts that the chain learns from, taken by hash of their key
@@ -45,7 +46,7 @@ class Chain:
             at = [self.places[f] for f in features(text) & self.places.keys()]
             for k, w in enumerate(self.weights):
                 z = w[at].sum() + w[len(self.places): -1] @ out[row, :k] + w[-1]
-                out[row, k] = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+                out[row, k] = 1 / (1 + np.exp(-np.clip(z, -30, 30))) if z > -np.inf else 0
         return out
 
 
@@ -65,6 +66,11 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.3) -> np.ndarray:
     return w
 
 
+def _never(size: int) -> np.ndarray:
+    """Weights that give a probability of 0 to every text."""
+    return np.append(np.zeros(size - 1), -np.inf)
+
+
 def _telling(texts: Sequence[str | None], frequent: dict[str, int], y: np.ndarray) -> list[str]:
     """The features whose share of texts differs most between the labels, in standard errors."""
     total, with_1 = np.zeros(len(frequent)), np.zeros(len(frequent))
@@ -97,7 +103,7 @@ def train(texts: Sequence[str | None], labels: dict[str, Sequence[int | None]])
     before, weights, fold = np.zeros((len(texts), 0), np.float32), [], np.arange(len(texts)) % FOLDS
     for c in labels:
         full = np.hstack([x, before, np.ones((len(texts), 1), np.float32)])
-        weights.append(_fit(full[known[c]], marks[c][known[c]]))
+        weights.append(_fit(full[known[c]], marks[c][known[c]]) if known[c].any() else _never(full.shape[1]))
         unseen = np.zeros(len(texts), np.float32)
         for k in range(FOLDS if len(weights) < len(labels) else 0):
             w = _fit(full[known[c] & (fold != k)], marks[c][known[c] & (fold != k)])
@@ -121,23 +127,22 @@ def chain_probabilities(text: Column, chain: Chain) -> Column:
 def train_on(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], key: str = "doc_id",
              text: str = "text") -> Chain:
     """Learn from at most MAX_TRAINING_ROWS documents that have labels. categories: conditions on the labels' columns,
-    in the order of the chain; null means unknown. Without labels every text gets a probability of one half."""
-    marks = labels.select(F.col(key), *(c.cast("int").alias(f"is_{name}") for name, c in categories.items()))
-    rows = docs.select(key, text).join(marks, key).orderBy(F.xxhash64(key), F.xxhash64(text)).limit(MAX_TRAINING_ROWS)
-    rows = rows.collect()
-    return train([r[text] for r in rows], {name: [r[f"is_{name}"] for r in rows] for name in categories})
+    in the order of the chain; null means unknown. A category without any label has a probability of 0 everywhere."""
+    rows = labelled_texts(docs, labels, categories, MAX_TRAINING_ROWS, key, text)
+    return train([r.text for r in rows], {name: [r[name] for r in rows] for name in categories})
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the columns unfit, toxicity (probabilities) and is_toxic.
 
     The labels know two faults of a text: that it is unfit to read and that it is toxic; the chain takes them in this
-    order. Null and empty texts are scored as texts without words. Columns of the same names are replaced.
+    order. Null and empty texts are scored as texts without words. Without labels nothing is known against a text, and
+    none is toxic. Columns of the same names are replaced.
     """
-    chain = train_on(docs, labels, {"unfit": F.col("quality") == 0, "toxic": F.col("toxic") == 1}, key, text)
-    scored = docs.drop("unfit", "toxicity", "is_toxic").withColumn("_found", chain_probabilities(F.col(text), chain))
-    return scored.select("*", F.col("_found")[0].alias("unfit"), F.col("_found")[1].alias("toxicity"),
-                         (F.col("_found")[1] >= THRESHOLD).alias("is_toxic")).drop("_found")
+    chain = train_on(docs, labels, {"is_unfit": F.col("quality") == 0, "is_toxic": F.col("toxic") == 1}, key, text)
+    found = chain_probabilities(F.col(text), chain)
+    return docs.drop("unfit", "toxicity", "is_toxic").select(
+        "*", found[0].alias("unfit"), found[1].alias("toxicity"), (found[1] >= THRESHOLD).alias("is_toxic"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ The split follows the published pattern of the tokenizer family:
 's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 Each code point has a class (letter, number, white space, other); a piece starts where the class changes, but for
 the space that a piece takes along and the contractions after an apostrophe. So a batch needs a few array passes
-instead of one match per piece, and equal pieces are found by a 64-bit hash of their code points.
+instead of one match per piece. Equal pieces are found by a 64-bit hash of their code points and compared sign by sign.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 OTHER, LETTER, NUMBER, SPACE = 0, 1, 2, 3
 _BASE = np.uint64(0x100000001B3)
-_CHUNK_CHARS = 2_000_000    # of texts handled at once; a longer text is handled alone, whole
+_CHUNK_CHARS = 500_000    # of texts handled at once; a longer text is handled alone, whole
 
 
 @lru_cache(maxsize=1)
@@ -92,6 +92,25 @@ def piece_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(terms, starts), 11) if len(starts) else np.zeros(0, dtype=np.uint64)
 
 
+def _same_pieces(whole: str, codes: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(number of each piece, equal pieces having the same; where each number occurs first)."""
+    which, distinct = pd.factorize(hashes)
+    seen = np.zeros(len(distinct), dtype=np.int64)
+    seen[which[::-1]] = np.arange(len(which))[::-1]
+    sizes = np.diff(np.append(starts, len(codes)))
+    first = seen[which]
+    same = (sizes == sizes[first]).all()
+    if same:
+        shift = np.repeat(starts - starts[first], sizes)
+        same = (codes == codes[np.arange(len(codes)) - shift]).all()
+    if not same:        # different pieces with one hash: compare the pieces themselves
+        ends = np.append(starts[1:], len(codes))
+        which, distinct = pd.factorize(np.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())], dtype=object))
+        seen = np.zeros(len(distinct), dtype=np.int64)
+        seen[which[::-1]] = np.arange(len(which))[::-1]
+    return which, seen
+
+
 def chunks(texts: Sequence[str | None]) -> Iterator[list[str]]:
     """The texts in order (null: empty), in lists of bounded total size; a longer text is alone in its list."""
     some, size = [], 0
@@ -113,13 +132,13 @@ class PieceEncoder:
     kept; then the memory starts afresh, so it stays bounded whatever the texts hold.
     """
 
-    def __init__(self, encode_new: Callable[[list[str], np.ndarray], list[Sequence[int]]], remember: int = 1_000_000):
+    def __init__(self, encode_new: Callable[[list[str], np.ndarray], list[Sequence[int]]], remember: int = 200_000):
         self.encode_new = encode_new
         self.remember = remember
         self._clear()
 
     def _clear(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[str, int] = {}
         self.begin = np.zeros(1 << 12, dtype=np.int64)
         self.size = np.zeros(1 << 12, dtype=np.int32)
         self.ids = np.zeros(1 << 14, dtype=np.int32)
@@ -138,7 +157,7 @@ class PieceEncoder:
         self.size[n: n + len(found)] = sizes
         self.ids[self.used: self.used + total] = np.fromiter((i for ids in found for i in ids), np.int32, total)
         self.used += total
-        self.known.update(zip(hashes.tolist(), range(n, n + len(found))))
+        self.known.update(zip(pieces, range(n, n + len(found))))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(all ids of the texts one after another, number of ids of each text)."""
@@ -149,18 +168,17 @@ class PieceEncoder:
         if not len(codes):
             return np.zeros(0, dtype=np.int32), np.zeros(len(texts), dtype=np.int64)
         starts = piece_starts(codes, text_starts[lengths > 0])
-        which, distinct = pd.factorize(piece_hashes(codes, starts))
-        if len(self.known) + len(distinct) > self.remember:
+        hashes = piece_hashes(codes, starts)
+        which, seen = _same_pieces(whole, codes, starts, hashes)
+        ends = np.append(starts[1:], len(codes))
+        pieces = [whole[a:b] for a, b in zip(starts[seen].tolist(), ends[seen].tolist())]
+        if len(self.known) + len(pieces) > self.remember:
             self._clear()
-        at = np.fromiter((self.known.get(h, -1) for h in distinct.tolist()), dtype=np.int64, count=len(distinct))
+        at = np.fromiter((self.known.get(piece, -1) for piece in pieces), dtype=np.int64, count=len(pieces))
         new = np.flatnonzero(at < 0)
         if len(new):
-            seen = np.zeros(len(distinct), dtype=np.int64)
-            seen[which[::-1]] = np.arange(len(which))[::-1]
-            ends = np.append(starts[1:], len(codes))
-            pieces = [whole[a:b] for a, b in zip(starts[seen[new]].tolist(), ends[seen[new]].tolist())]
             at[new] = len(self.known) + np.arange(len(new))
-            self._learn(distinct[new], pieces)
+            self._learn(hashes[seen[new]], [pieces[i] for i in new.tolist()])
         entry = at[which]
         sizes = self.size[entry].astype(np.int64)
         before = np.cumsum(sizes) - sizes

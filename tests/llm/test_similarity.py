@@ -59,6 +59,13 @@ def test_groups_equal_all_pairs(spark, size, percent):
     assert all(r.n_shingles == sizes[r.doc_id] for r in got)
 
 
+def test_patterned_long_words_are_not_linked(spark):
+    bits = [bin(i).count("1") % 2 for i in range(1024)]     # cancels out in polynomial hashes modulo 2^64
+    rows = [(flip, "".join("ab"[b ^ flip] for b in bits)) for flip in (0, 1)]
+    got = similar_texts.similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1}
+
+
 def test_groups_of_no_documents(spark):
     assert similar_texts.similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import byte_bpe, token_files
 from ledgerlens.llm.perfect_hash import PerfectHash, mix
-from ledgerlens.llm.words import PATTERN, PieceEncoder
+from ledgerlens.llm.words import PATTERN, PieceEncoder, piece_hashes
 from ledgerlens.session import scratch_dir
 
 ODD_TEXTS = [None, "", " ", "don't  stop\n\n 'tis 12³ ©", "x" * 5000, "É漢字😀́ \x1c\x85", "same", "same", "<|endoftext|>"]
@@ -48,6 +48,23 @@ def test_memory_starts_afresh(ranks, library):
         assert small.encode([text])[0].tolist() == library.encode_ordinary(text)
 
 
+def patterned_words(n=1024):
+    """Two words of a and b whose difference cancels out in polynomial hashes modulo 2^64."""
+    bits = [bin(i).count("1") % 2 for i in range(n)]
+    return ["".join("ab"[b ^ flip] for b in bits) for flip in (0, 1)]
+
+
+def test_pieces_with_equal_hashes_are_told_apart(encoder, library):
+    words = patterned_words()
+    codes = np.array([list(map(ord, w)) for w in words], dtype=np.uint32)
+    one, two = (piece_hashes(c, np.array([0]))[0] for c in codes)
+    assert one == two
+    for texts in ([f"{words[0]} {words[1]}"], [words[1]], [words[0]], words):
+        ids, counts = encoder.encode(texts)
+        ends = np.cumsum(counts)
+        assert [ids[e - n: e].tolist() for e, n in zip(ends, counts)] == [library.encode_ordinary(t) for t in texts]
+
+
 def test_encoded_documents_decode_to_their_bytes(spark, ranks, library):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(ODD_TEXTS)], "doc_id long, text string, ids int")
     rows = byte_bpe.encode_documents(docs, ranks)
