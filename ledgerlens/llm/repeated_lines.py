@@ -11,11 +11,16 @@ from ledgerlens.sources.tables import read_table
 WINDOW_LINES = 3
 
 
+def _name(*parts: Column) -> Column:
+    """128 bits that stand for a value; 64 would let a few of very many different passages look alike."""
+    return F.struct(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+
+
 def _windows(lines: Column) -> Column:
-    """array<bigint>: a hash for each WINDOW_LINES lines in a row; null where they hold no word."""
+    """array: a name for each WINDOW_LINES lines in a row; null where they hold no word."""
     last = F.greatest(F.size(lines) - WINDOW_LINES, F.lit(0))
     return F.transform(F.sequence(F.lit(0), last), lambda i: let(F.slice(lines, i + 1, WINDOW_LINES), lambda some: F.when(
-        F.exists(some, lambda line: F.trim(line) != ""), F.xxhash64(some))))
+        F.exists(some, lambda line: F.trim(line) != ""), _name(some))))
 
 
 def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,9 +36,9 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
     named `lines_removed` is replaced.
     """
     docs = docs.drop("lines_removed")
-    held = docs.withColumn("_row", F.xxhash64(key, text))
-    windows = held.select(F.col(key).alias("key"), F.col("_row").alias("row"), F.posexplode(
-        let(F.split(text, "\n", -1), _windows)).alias("line", "window")).where("window is not null")
+    row = _name(F.col(key), F.col(text)).alias("row")
+    windows = docs.select(F.col(key).alias("key"), row, F.posexplode(let(F.split(text, "\n", -1), _windows)).alias(
+        "line", "window")).where("window is not null")
 
     # Partial sums keep a window that fills a third of the corpus from being sent row by row.
     repeated = windows.groupBy("window").agg(
@@ -46,15 +51,15 @@ def without_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "te
         "begin <= end").distinct()
     # Merging what the windows of a document cover: at most one entry for each of its lines.
     merged = covered.select("row", F.explode(F.sequence("begin", "end")).alias("line")).groupBy("row").agg(
-        F.collect_set("line").alias("_gone"))
-
-    cut = held.join(merged.withColumnRenamed("row", "_row"), "_row", "left")
-    cut = cut.withColumn("_kept", F.when(F.col("_gone").isNotNull(), let(F.split(text, "\n", -1), lambda lines: F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone"), lambda i: F.get(lines, i)))))
-    cut = cut.withColumn("lines_removed", F.when(F.col("_kept").isNull(), 0).otherwise(
-        F.size(F.split(text, "\n", -1)) - F.size("_kept")))
-    cut = cut.withColumn(text, F.coalesce(F.array_join("_kept", "\n"), text))
-    return cut.select(*docs.columns, "lines_removed")
+        F.collect_set("line").alias("gone"))
+
+    cut = docs.select(F.struct("*").alias("doc"), row).join(merged, "row", "left")
+    whole = F.col("doc")[text]
+    cut = cut.withColumn("kept", F.when(F.col("gone").isNotNull(), let(F.split(whole, "\n", -1), lambda lines: F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone"), lambda i: F.get(lines, i)))))
+    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size(F.split(whole, "\n", -1)) - F.size("kept"))
+    left = F.coalesce(F.array_join("kept", "\n"), whole)
+    return cut.select(*((left if c == text else F.col("doc")[c]).alias(c) for c in docs.columns), removed.alias("lines_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

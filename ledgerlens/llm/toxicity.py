@@ -132,19 +132,28 @@ def train_on(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
     return train([r.text for r in rows], {name: [r[name] for r in rows] for name in categories})
 
 
+def _chain_of_labels(docs: DataFrame, labels: DataFrame, key: str, text: str) -> Column:
+    """The probabilities of the faults that the labels know: that a text is unfit to read, and then that it is toxic."""
+    chain = train_on(docs, labels, {"is_unfit": F.col("quality") == 0, "is_toxic": F.col("toxic") == 1}, key, text)
+    return chain_probabilities(F.col(text), chain)
+
+
 def with_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with the columns unfit, toxicity (probabilities) and is_toxic.
 
-    The labels know two faults of a text: that it is unfit to read and that it is toxic; the chain takes them in this
-    order. Null and empty texts are scored as texts without words. Without labels nothing is known against a text, and
-    none is toxic. Columns of the same names are replaced.
+    Null and empty texts are scored as texts without words. Without labels nothing is known against a text, and none is
+    toxic. Columns of the same names are replaced.
     """
-    chain = train_on(docs, labels, {"is_unfit": F.col("quality") == 0, "is_toxic": F.col("toxic") == 1}, key, text)
-    found = chain_probabilities(F.col(text), chain)
+    found = _chain_of_labels(docs, labels, key, text)
     return docs.drop("unfit", "toxicity", "is_toxic").select(
         "*", found[0].alias("unfit"), found[1].alias("toxicity"), (found[1] >= THRESHOLD).alias("is_toxic"))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The documents that with_toxicity doesn't call toxic, with their own columns only."""
+    return docs.where(_chain_of_labels(docs, labels, key, text)[1] < THRESHOLD)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is toxic, and the verdict."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

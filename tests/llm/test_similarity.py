@@ -74,7 +74,7 @@ def test_later_passages_go(spark):
     passage = "first line here\nsecond line here\nthird line here\nfourth line here"
     rows = [(1, f"own start\n{passage}\nown end"), (2, f"{passage}\nother end"), (3, "own start\nsecond line here\nother"),
             (4, "a\na\na\na\na"), (5, None), (6, ""), (7, "\n\n\n"), (8, "\n\n\n"), (9, "short"), (10, "short")]
-    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], SCHEMA + ", lines_removed string")
+    docs = spark.createDataFrame([(k, t, "x", "y", 1) for k, t in rows], SCHEMA + ", lines_removed string, row string, gone int")
     got = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.without_repeated_lines(docs).collect()}
     assert got[1] == (rows[0][1], 0)
     assert got[2] == ("other end", 4)
