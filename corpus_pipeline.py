@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where sf_dir holds the tables that it needs beside the documents.
 Its result is written and read again before the next begins, so a lost executor costs no more than its own tasks.
+
+Documents need the columns doc_id and text; others are carried along. Null and empty texts stay, and get no token ids. Rows
+with the same id count as one document: they are kept or dropped together. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,17 +18,17 @@ from ledgerlens.sources.tables import read_table
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that aren't toxic."""
-    scored = toxicity.with_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("not is_toxic").select(*docs.columns)
+    """Documents that aren't toxic. Without labels all stay."""
+    return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Passages stay where they are first. A document of which nothing is left goes."""
+    """Passages stay where they are first. A document of which nothing is left goes; others that were cut are counted anew."""
     cut = repeated_lines.without_repeated_lines(docs)
     cut = cut.where("lines_removed = 0 or trim(text) <> ''")
-    counted = F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", counted).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.when(F.col("lines_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return cut.select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
