@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.ledger import ledger
 from ledgerlens.sources.tables import read_table
 
 TOP_PAYABLES = 10
@@ -66,6 +67,45 @@ def top_payables(spark: SparkSession, data_dir: str, top: int = TOP_PAYABLES, to
                                           (F.abs(F.col("owed") - F.col("_net")) < 1).alias("adds_up"))
 
 
+def account_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's account against the purchase register, invoice by invoice, before it is paid.
+
+    booked: what the account charges; received: what the register has under that invoice number. Lines that the account lists
+    twice, equal in every column, count once. Suppliers without an account are left out.
+    """
+    account = read_table(spark, data_dir, "party_ledger").distinct()
+    name = lambda c: F.upper(F.trim(F.col(c)))
+    booked = account.where(F.lower(F.trim("vtype")) == "purchase").select(
+        name("party").alias("supplier"), name("voucher_no").alias("invoice"), F.col("credit").alias("booked"),
+        F.lit(None).cast("double").alias("received"), F.lit(1).alias("in_account"), F.lit(0).alias("in_register"))
+    received = ledger(spark, data_dir).purchases.select(
+        name("supplier").alias("supplier"), name("inv_no").alias("invoice"), F.lit(None).cast("double").alias("booked"),
+        F.col("item_total").alias("received"), F.lit(0).alias("in_account"), F.lit(1).alias("in_register"))
+    received = received.join(account.select(name("party").alias("supplier")).distinct(), "supplier", "left_semi")
+    sides = booked.union(received).groupBy("supplier", "invoice").agg(
+        F.when(F.max("in_account") == 1, F.coalesce(F.sum("booked"), F.lit(0.0))).alias("booked"),
+        F.when(F.max("in_register") == 1, F.coalesce(F.sum("received"), F.lit(0.0))).alias("received"))
+    difference = F.coalesce("booked", F.lit(0.0)) - F.coalesce("received", F.lit(0.0))
+    status = (F.when(F.col("booked").isNull(), "not in account").when(F.col("received").isNull(), "not in register")
+              .when(F.abs("difference") >= 1, "differs").otherwise("agrees"))
+    return sides.withColumn("difference", difference).withColumn("status", status)
+
+
+# DuckDB SQL of account_check, over the ledger view.
+ACCOUNT_CHECK_SQL = """
+WITH account AS (SELECT DISTINCT * FROM party_ledger),
+b AS (SELECT upper(trim(party)) AS supplier, upper(trim(voucher_no)) AS invoice, sum(coalesce(credit, 0)) AS booked
+      FROM account WHERE lower(trim(vtype)) = 'purchase' GROUP BY ALL),
+r AS (SELECT upper(trim(supplier)) AS supplier, upper(trim(inv_no)) AS invoice, sum(coalesce(item_total, 0)) AS received
+      FROM purchases WHERE upper(trim(supplier)) IN (SELECT upper(trim(party)) FROM account WHERE party IS NOT NULL) GROUP BY ALL),
+j AS (SELECT coalesce(b.supplier, r.supplier) AS supplier, coalesce(b.invoice, r.invoice) AS invoice, booked, received,
+             coalesce(booked, 0) - coalesce(received, 0) AS difference
+      FROM b FULL JOIN r ON b.supplier IS NOT DISTINCT FROM r.supplier AND b.invoice IS NOT DISTINCT FROM r.invoice)
+SELECT *, CASE WHEN booked IS NULL THEN 'not in account' WHEN received IS NULL THEN 'not in register'
+               WHEN abs(difference) >= 1 THEN 'differs' ELSE 'agrees' END AS status FROM j
+"""
+
+
 # DuckDB SQL of party_ledger_summary (today = 2026-03-31).
 PARTY_LEDGER_SUMMARY_SQL = """
 WITH k AS (SELECT *, try_strptime(line_date, '%d/%m/%Y')::DATE AS d, lower(trim(vtype)) AS vt FROM party_ledger
