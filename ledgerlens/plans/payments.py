@@ -7,9 +7,10 @@ the mail header time converted from UTC (+05:30). Resent mails stay separate row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import scratch_dir
 from ledgerlens.sources.tables import read_table
 
 IST_OFFSET = "INTERVAL '05:30' HOUR TO MINUTE"
@@ -40,15 +41,20 @@ def payments_frame(alerts: DataFrame) -> DataFrame:
                     "balance_after", "counterparty_vpa"))
 
 
-def payments_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bank alert mails as payments and unread alerts, with the transaction time in local time."""
-    return payments_frame(read_table(spark, data_dir, "pay_alerts")).drop("balance_after", "counterparty_vpa")
+def payments_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the bank alert mails: write the payments and the alerts nobody has dealt with as two tables under ``out_dir`` (by
+    default a new folder under the checkpoint folder), and return the rows of both."""
+    out_dir = (out_dir or scratch_dir(spark, "payments")).rstrip("/")
+    paths = write_payments(payments_frame(read_table(spark, data_dir, "pay_alerts")), out_dir)
+    return spark.read.parquet(*paths).drop("balance_after", "counterparty_vpa")
 
 
-def write_payments(loaded: DataFrame, payments_path: str, unread_path: str) -> None:
-    """Write the payments table and the unread-alerts table (Parquet)."""
-    loaded.where(F.col("kind") == PAYMENT).write.mode("overwrite").parquet(payments_path)
-    loaded.where(F.col("kind") == UNREAD).write.mode("overwrite").parquet(unread_path)
+def write_payments(loaded: DataFrame, out_dir: str) -> list[str]:
+    """Write the tables `payments` and `unread_alerts` (Parquet) and return their paths."""
+    paths = [f"{out_dir}/payments", f"{out_dir}/unread_alerts"]
+    for path, kind in zip(paths, (PAYMENT, UNREAD)):
+        loaded.where(F.col("kind") == kind).write.mode("overwrite").parquet(path)
+    return paths
 
 
 def _window(df: DataFrame, date_from, date_to, account, bank) -> DataFrame:
@@ -85,15 +91,18 @@ def _group_key(group_by: str):
 
 
 def payments_summary(spark: SparkSession, data_dir: str, group_by: str = "day", date_from: str | None = None,
-                     date_to: str | None = None, account: str | None = None, bank: str | None = None) -> DataFrame:
-    """Money received per day, ISO week, month, hour, weekday or account, with period totals."""
+                     date_to: str | None = None, account: str | None = None, bank: str | None = None,
+                     keep: int | None = KEEP_GROUPS) -> DataFrame:
+    """Money received per day, ISO week, month, hour, weekday or account, with period totals.
+
+    keep: how many of the latest groups are listed; None lists all."""
     loaded = payments_frame(read_table(spark, data_dir, "pay_alerts"))
     pays = _window(loaded.where(F.col("kind") == PAYMENT), date_from, date_to, account, bank)
     unread = _window(loaded.where(F.col("kind") == UNREAD), date_from, date_to, None, None)
     key, order = _group_key(group_by)
     g = pays.groupBy(key.alias("group_key"), order.alias("_o")).agg(
         F.count(F.lit(1)).alias("payments"), F.round(F.sum("amount"), 2).alias("total"))
-    latest = g.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("_o")))).where(F.col("_r") <= KEEP_GROUPS)
+    latest = g if keep is None else g.orderBy(F.desc("_o")).limit(keep)
     totals = pays.agg(F.count(F.lit(1)).alias("all_payments"), F.round(F.sum("amount"), 2).alias("all_total"),
                       F.max("amount").alias("largest"))
     totals = totals.withColumn("average", F.try_divide(F.col("all_total"), F.col("all_payments")))
@@ -105,9 +114,9 @@ def payments_summary(spark: SparkSession, data_dir: str, group_by: str = "day",
 
 def payments_largest(spark: SparkSession, data_dir: str, n: int = 10, min_amount: float | None = None,
                      date_from: str | None = None, date_to: str | None = None, account: str | None = None,
-                     bank: str | None = None) -> DataFrame:
-    """The largest single payments in a period (no payer names)."""
-    n = max(1, min(50, int(n)))
+                     bank: str | None = None, most: int | None = 50) -> DataFrame:
+    """The ``n`` largest single payments in a period (no payer names), but no more than ``most``; None lifts that limit."""
+    n = max(1, int(n) if most is None else min(most, int(n)))
     pays = _window(payments_frame(read_table(spark, data_dir, "pay_alerts")).where(F.col("kind") == PAYMENT),
                    date_from, date_to, account, bank)
     if min_amount is not None:
@@ -119,20 +128,18 @@ def payments_largest(spark: SparkSession, data_dir: str, n: int = 10, min_amount
 
 
 def _tokens(col):
-    return F.filter(F.split(F.lower(col), r"[^\p{L}\p{N}_]+"), lambda t: t != "")
+    """Words with their case folded: upper and then lower case makes 'ß' and 'SS' alike."""
+    return F.transform(F.filter(F.split(F.upper(col), r"[^\p{L}\p{M}\p{N}_]+"), lambda t: t != ""), F.lower)
 
 
 def find_payer(spark: SparkSession, data_dir: str, name: str = "sudha", date_from: str | None = None,
                date_to: str | None = None) -> DataFrame:
     """Payers whose UPI name has a word starting with each query word; totals, first and last day."""
-    import re
-    words = [w for w in re.split(r"[^\w]+", name.casefold()) if w]
     pays = _window(payments_frame(read_table(spark, data_dir, "pay_alerts")).where(F.col("kind") == PAYMENT),
                    date_from, date_to, None, None)
     p = pays.withColumn("_payer", F.trim("payer")).where(F.col("_payer").isNotNull() & (F.col("_payer") != ""))
     toks = _tokens(F.col("_payer"))
-    q = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    match = F.forall(q, lambda w: F.exists(toks, lambda t: t.startswith(w)))
+    match = F.forall(_tokens(F.lit(name)), lambda w: F.exists(toks, lambda t: t.startswith(w)))
     g = p.where(match).groupBy(F.col("_payer").alias("payer")).agg(
         F.count(F.lit(1)).alias("payments"), F.round(F.sum("amount"), 2).alias("total"),
         F.min(F.to_date("paid_at")).alias("first_day"), F.max(F.to_date("paid_at")).alias("last_day"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import customers, demand, distributors, purchases, staff, stock
 from ledgerlens.plans.stock import STATUS_DEAD, STATUS_OVER
+from ledgerlens.session import scratch_dir
 from ledgerlens.sources.ledger import ledger
 
 # Report tables of the monthly run: name -> query of (spark, data_dir).
@@ -87,16 +88,16 @@ def report_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline KPI row of the monthly run (see write_monthly_report for every table)."""
-    return report_kpis(spark, data_dir)
+def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The monthly run: write every report table and the headline row under ``out_dir`` (by default a new folder under the
+    checkpoint folder), and return the headline row."""
+    return spark.read.parquet(write_monthly_report(spark, data_dir, out_dir or scratch_dir(spark, "monthly-report"))["kpis"])
 
 
-def write_monthly_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Write every report table and the KPI row as Parquet folders under out_dir; returns their paths."""
+def write_monthly_report(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the tables of the monthly run as Parquet folders and return their paths."""
     paths = {}
-    for name, fn in {**REPORT_TABLES, "kpis": report_kpis}.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        fn(spark, data_dir).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    for name, table in {**REPORT_TABLES, "kpis": report_kpis}.items():
+        paths[name] = f"{out_dir.rstrip('/')}/{name}"
+        table(spark, data_dir).write.mode("overwrite").parquet(paths[name])
     return paths

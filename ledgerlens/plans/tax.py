@@ -1,88 +1,62 @@
-"""Tax (GST) totals and category charts computed from the ledgers.
-
-GST totals per month: output tax on sales, input tax on purchases and the net payable, with the taxable value
-split by tax rate. Category charts: per employee, month and product category, the quantity and value they
-billed against their own best month, with the returns gate (returns above 3% of sales stop performance pay).
-"""
+"""Totals of the monthly tax reports, read from the text of their pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import pretax
-from ledgerlens.sources.catalog import product_master_frame
-from ledgerlens.sources.ledger import ledger
 from ledgerlens.sources.tables import read_table
 
-RETURNS_GATE_PCT = 3.0
-
-
-def _section(df: DataFrame, name: str, trade, discount) -> DataFrame:
-    rate = F.coalesce(F.col("tax_rate"), F.lit(0.0))
-    taxable = pretax("item_total", "tax_rate")
-    tax = F.col("item_total") - taxable
-    rows = df.select("month", rate.alias("rate"), trade.alias("trade"), discount.alias("disc"),
-                     taxable.alias("taxable"), tax.alias("tax"))
-    by_rate = rows.groupBy("month", "rate").agg(F.count(F.lit(1)).alias("n"), F.sum("taxable").alias("t"))
-    rates = by_rate.groupBy("month").agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.format_number("rate", 2), "n")))).alias("lines_by_rate"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct(F.format_number("rate", 2), F.round("t", 2)))))
-        .alias("taxable_by_rate"))
-    tot = rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("lines"), F.round(F.sum("trade"), 2).alias("trade_value"),
-        F.round(F.sum("disc"), 2).alias("discount"), F.round(F.sum("taxable"), 2).alias("taxable"),
-        F.round(F.sum("tax"), 2).alias("tax"))
-    return (tot.join(rates, "month").withColumn("section", F.lit(name))
-            .withColumn("cgst", F.round(F.col("tax") / 2, 2)).withColumn("sgst", F.round(F.col("tax") / 2, 2))
-            .withColumn("igst", F.lit(0.0)))
+NET = "net gst payable"
+# Amounts behind the rate of a line; lines of the net payable only have the last three.
+AMOUNTS = ["trade_value", "discount", "taxable", "tax", "igst", "cgst", "sgst"]
+
+
+def _number(text: Column) -> Column:
+    return F.regexp_replace(F.trim(text), ",", "").try_cast("double")
+
+
+def report_lines(pages: DataFrame) -> DataFrame:
+    """(report_id, section, label, net_payable, amounts) for each line of the reports.
+
+    A section goes on over the end of a page until the next header. Of several fetches of a report the latest that holds
+    its last section counts; without it the page was still loading.
+    """
+    whole = pages.groupBy("report_id", "fetched_at").agg(F.bool_or(F.lower("page_text").contains(NET)).alias("whole")).where("whole")
+    latest = whole.groupBy("report_id").agg(F.max("fetched_at").alias("fetched_at"))
+    lines = pages.join(latest, ["report_id", "fetched_at"]).dropDuplicates(["report_id", "page_no"]).select(
+        "report_id", "page_no", F.posexplode(F.split("page_text", r"\r?\n")).alias("line", "text"))
+    header = F.lower(F.regexp_extract("text", r"(?i)^\s*([a-z][a-z ]*) details\b", 1))
+    kind = F.lower(F.regexp_extract("text", r"\(([A-Za-z ]+)\)", 1))
+    name = F.when(header != "", F.when(kind != "", F.concat(header, F.lit(" "), kind)).otherwise(header))
+    order = Window.partitionBy("report_id").orderBy("page_no", "line")
+    cells = F.split("text", "\t")
+    found = lines.select("report_id", F.last(name, True).over(order).alias("section"), F.trim(F.get(cells, F.lit(1))).alias("label"),
+                         _number(F.regexp_extract("text", r"(?i)details\s+rs:\s*(-?[\d,.]+)", 1)).alias("net_payable"),
+                         F.transform(F.slice(cells, 3, len(AMOUNTS)), _number).alias("amounts"))
+    return found.where("section is not null and (net_payable is not null or label is not null)")
+
+
+def gst_totals_frame(pages: DataFrame) -> DataFrame:
+    lines = report_lines(pages)
+    net = F.col("section") == NET
+    names = [F.when(net, F.get("amounts", F.lit(i - 4)) if i >= 4 else F.lit(None)).otherwise(F.get("amounts", F.lit(i))).alias(a)
+             for i, a in enumerate(AMOUNTS)]
+    rows = lines.select("report_id", "section", "label", "net_payable", *names)
+    is_rate, is_total = F.upper("label").startswith("GST@"), F.lower("label") == "total"
+    rate = _number(F.regexp_extract("label", r"(?i)gst@\s*([\d.]+)", 1))
+    one = F.when(is_rate, F.struct(rate.alias("rate"), *AMOUNTS))
+    summed = lambda a: F.round(F.sum(F.when(is_rate, F.col(a))), 2)
+    printed = lambda a: F.max(F.when(is_total, F.col(a)))
+    sections = rows.groupBy("report_id", "section").agg(
+        *(F.coalesce(printed(a), F.when(F.first("section") == NET, summed(a))).alias(a) for a in AMOUNTS), F.max("net_payable").alias("net_payable"),
+        F.array_sort(F.collect_list(one)).alias("by_rate"), (F.abs(printed("tax") - summed("tax")) < 0.05).alias("adds_up"))
+    return sections.where(F.coalesce(*AMOUNTS, "net_payable").isNotNull())
 
 
 def gst_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month: sales (output tax) and purchases (input tax) sections with trade value, discount, taxable
-    value, tax and its central/state halves, lines and taxable value by rate, and a 'net' row (payable)."""
-    led = ledger(spark, data_dir)
-    sales = _section(led.sales.where(F.col("month").isNotNull()), "sales",
-                     F.col("item_total") + F.coalesce("disc_amt", F.lit(0.0)), F.coalesce("disc_amt", F.lit(0.0)))
-    purch = _section(led.purchases.where(F.col("month").isNotNull()), "purchases",
-                     F.col("qty") * F.col("sale_rate"), F.coalesce("disc_amt", F.lit(0.0)))
-    cols = ["month", "section", "lines", "trade_value", "discount", "taxable", "tax", "cgst", "sgst", "igst",
-            "lines_by_rate", "taxable_by_rate"]
-    both = sales.select(*cols).unionByName(purch.select(*cols))
-    net = (both.groupBy("month").agg(
-        F.sum(F.when(F.col("section") == "sales", F.col("tax")).otherwise(-F.col("tax"))).alias("tax"))
-        .select("month", F.lit("net").alias("section"), F.lit(None).cast("long").alias("lines"),
-                F.lit(None).cast("double").alias("trade_value"), F.lit(None).cast("double").alias("discount"),
-                F.lit(None).cast("double").alias("taxable"), F.round("tax", 2).alias("tax"),
-                F.round(F.col("tax") / 2, 2).alias("cgst"), F.round(F.col("tax") / 2, 2).alias("sgst"),
-                F.lit(0.0).alias("igst"), F.lit(None).cast("map<string,bigint>").alias("lines_by_rate"),
-                F.lit(None).cast("map<string,double>").alias("taxable_by_rate")))
-    return both.unionByName(net)
-
-
-def chart_scores(spark: SparkSession, data_dir: str, gate_pct: float = RETURNS_GATE_PCT) -> DataFrame:
-    """Per employee, month and product category: units and value billed, each against the employee's own best
-    month for that category (100 = best), and the returns gate of the month (returns over gate_pct of sales)."""
-    led = ledger(spark, data_dir)
-    master = product_master_frame(read_table(spark, data_dir, "product_master")).select(
-        "key", F.coalesce("category", F.lit("Uncategorised")).alias("category"))
-    s = (led.sales.where(F.col("biller").isNotNull())
-         .withColumn("key", F.upper(F.trim("product"))).join(master, "key", "left")
-         .withColumn("category", F.coalesce("category", F.lit("Uncategorised"))))
-    g = s.groupBy(F.col("biller").alias("employee"), "month", "category").agg(
-        F.sum(F.when(F.col("units") > 0, F.col("units")).otherwise(0.0)).alias("units"),
-        F.sum(F.when(F.col("item_total") > 0, F.col("item_total")).otherwise(0.0)).alias("value"))
-    best = Window.partitionBy("employee", "category")
-
-    def vs_best(c):
-        b = F.max(c).over(best)
-        return F.when(b > 0, F.round(F.col(c) / b * 100, 1))
+    """The totals that each tax report prints for its sections, with the lines by rate, and the net amount payable.
 
-    gate = s.groupBy(F.col("biller").alias("employee"), "month").agg(
-        F.sum(F.when(F.col("item_total") < 0, -F.col("item_total")).otherwise(0.0)).alias("_ret"),
-        F.sum(F.when(F.col("item_total") > 0, F.col("item_total")).otherwise(0.0)).alias("_sold"))
-    gate = gate.select("employee", "month",
-                       F.round(F.try_divide(F.col("_ret") * 100, F.col("_sold")), 2).alias("returns_pct"))
-    return (g.withColumn("units_score", vs_best("units")).withColumn("value_score", vs_best("value"))
-            .join(gate, ["employee", "month"], "left")
-            .withColumn("gate_failed", F.coalesce(F.col("returns_pct") > gate_pct, F.lit(False))))
+    adds_up: whether the lines of a section give its total. The net section prints no total; its amounts are summed.
+    """
+    return gst_totals_frame(read_table(spark, data_dir, "tax_reports"))

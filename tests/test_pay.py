@@ -1,41 +1,125 @@
-"""Scorecard and pay plans: ranges, own-best rules and adding-up laws."""
+"""Work measures against DuckDB; targets, scores, discipline and pay slips worked out by hand."""
 
-from pyspark.sql import functions as F
+import datetime as dt
 
-from ledgerlens.plans import pay
+import pytest
 
+from ledgerlens.plans import measures, pay
+from ledgerlens.sources.ledger import with_ledger
+from tests.oracle import assert_matches, duck
 
-def test_scorecard_ranges(spark, sf01):
-    sc = pay.staff_scorecard(spark, sf01)
-    rows = sc.collect()
-    assert rows
-    for r in rows:
-        assert 0 <= r["score"] <= 100
-        assert r["output"] is not None
-    bad = sc.where("prev_month IS NOT NULL AND prev_month >= month").count()
-    assert bad == 0
-    assert sc.where("attendance > 100 OR output > 100 OR punctuality > 100").count() == 0
 
+def test_measures_against_sql(spark, sf01):
+    assert_matches(measures.pay_measures(spark, sf01), duck(sf01, with_ledger(measures.PAY_MEASURES_SQL)), ["employee", "month"])
 
-def test_item_scores_capped(spark, sf01):
-    it = pay.item_scores(spark, sf01)
-    assert it.where("score > 120 OR score < 0").count() == 0
-    first = (it.withColumn("_r", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.partitionBy("employee", "item").orderBy("month")))
-        .where("_r = 1 AND NOT lower_better AND value > 0"))
-    assert first.where("abs(score - 111.1) > 0.05").count() == 0
 
+def test_targets_are_agreed_or_the_best_of_earlier_months(spark):
+    months = [("Ana", "2025-01", 20, 4449.0, 30.0, 5.0, 90), ("Ana", "2025-02", 20, 4385.0, 31.0, 9.0, 80), ("Ana", "2025-03", 9, None, None, None, 70),
+              ("Ana", "2025-04", 20, 9000.0, 20.0, 1.0, 60), ("Bo", "2025-01", 20, 100.0, 1.0, 1.0, 1), ("Cy", "2025-01", 20, 100.0, 1.0, 1.0, 1)]
+    df = spark.createDataFrame([(*m, None) for m in months], "employee string, month string, active_days long, sales_per_day double, "
+                               "bills_per_day double, fetch_per_day double, products_fetched long, entry_per_day double")
+    terms = spark.createDataFrame([("Ana", "Biller", [("bills_per_day", 25.0), ("bills_per_day", 30.0), ("sales_per_day", 0.0), ("fetch_per_day", 3.0)]),
+                                   ("Bo", None, []), ("Cy", "Helper", None)], "employee string, pay_role string, targets array<struct<measure: string, target: double>>")
+    got = {(r.month, r.measure): tuple(r)[3:] for r in measures.targets_frame(df, terms).collect()}
+    assert got == {
+        ("2025-01", "bills_per_day"): (30.0, "set", 30.0, True, 1.0),            # nothing earlier for sales
+        ("2025-02", "bills_per_day"): (30.0, "set", 31.0, True, 1.0),
+        ("2025-02", "sales_per_day"): (4400.0, "own best", 4385.0, True, 1.0),   # 99.66 % of it
+        ("2025-03", "bills_per_day"): (30.0, "set", 0.0, False, 0.0), ("2025-03", "sales_per_day"): (4400.0, "own best", 0.0, False, 0.0),
+        ("2025-04", "bills_per_day"): (30.0, "set", 20.0, False, 0.5), ("2025-04", "sales_per_day"): (4400.0, "own best", 9000.0, True, 0.5)}
 
-def test_pay_adds_up(spark, sf01):
-    rows = pay.pay_run(spark, sf01).collect()
-    assert rows
-    for r in rows:
-        assert abs(r["fixed"] - round(r["base_pay"] * 0.35)) <= 1
-        assert r["disc_pay"] <= r["disc_max"] and r["perf_pay"] <= r["perf_max"] * 1.2 + 1
-        assert r["payable"] >= 0
 
+def test_group_weights_are_shared_out_anew(spark):
+    scores = [("Ana", "2025-01", "sales", 90.0), ("Ana", "2025-01", "accuracy", 60.0), ("Ana", "2025-01", "entry", 10.0), ("Ana", "2025-02", "entry", 10.0)]
+    roles = spark.createDataFrame([("Ana", "Biller")], "employee string, pay_role string")
+    got = {r.group: r for r in measures.weigh_groups(spark.createDataFrame(scores, "employee string, month string, group string, score double"), roles).collect()}
+    assert set(got) == {"sales", "accuracy"}        # a biller's entry work has no weight
+    assert got["sales"].weight == pytest.approx(33 / 53)
+    assert got["sales"].performance == got["accuracy"].performance == pytest.approx((33 * 90 + 20 * 60) / 53)
 
-def test_action_plan_top_four(spark, sf01):
-    ap = pay.action_plan(spark, sf01)
-    assert ap.groupBy("employee", "month").count().where("count > 4").count() == 0
-    assert ap.where("value <= 0").count() == 0
+
+def test_scores_never_look_ahead(spark):
+    values = [("2025-01", 4.0), ("2025-02", 0.0), ("2025-03", 2.0), ("2025-04", 4.0)]
+    rows = [("Ana", m, item, v, item == "errors") for m, v in values for item in ("errors", "bills")]
+    items = spark.createDataFrame(rows, "employee string, month string, item string, value double, lower_better boolean")
+    got = {(r.item, r.month): r.score for r in measures.against_own_best(items).collect()}
+    assert [got["errors", m] for m, _ in values] == [111.1, measures.CAP, 111.1, 55.6]
+    assert [got["bills", m] for m, _ in values] == [111.1, 0.0, 55.6, 111.1]
+
+
+def test_chart_months_and_returns(spark):
+    rows = [("Ana", m, c, 10.0, q, t, a) for m, c, q, t, a in [
+        ("2025-01", "sales", 9.0, 1000.0, 900.0), ("2025-01", "sales-return", 1.0, None, 45.0), ("2025-01", "items shelved", 12.0, None, None),
+        ("2025-02", "sales", 4.5, 1000.0, 450.0)]]
+    charts = spark.createDataFrame(rows, "employee string, month string, category string, target_qty double, achieved_qty double, "
+                                   "target_amount double, achieved_amount double")
+    got = {r.month: r for r in measures.chart_scores_frame(charts).collect()}
+    assert got["2025-01"].returns_pct == 5 and got["2025-01"].targets_met == 1      # the shelved items
+    assert got["2025-02"].score == 55.6 and got["2025-02"].returns_pct is None
+
+
+def test_days_against_agreed_times(spark):
+    day = lambda n: dt.date(2025, 3, n)
+    rows = [(day(3), 545, 1260, 65.0, [], True), (day(4), 556, 1200, None, [905], True), (day(5), 540, None, None, None, True),
+            (day(6), 400, 900, 300.0, None, False), (day(9), 530, 1261, 120.0, [880], True)]
+    days = spark.createDataFrame([("Ana", d, "2025-03", *r) for d, *r in rows],
+                                 "employee string, day date, month string, arrive int, exit int, lunch_len double, back array<int>, punched boolean")
+    agreed = spark.createDataFrame([("Ana", False, "09:00", "13:30", "14:30", "21:00")],
+                                   "employee string, half_day boolean, shift_start string, break_out string, break_in string, shift_end string")
+    usual = spark.createDataFrame([], "employee string, month string, target_arrive double, target_exit double, target_lunch double")
+    got = pay.discipline_frame(days, agreed, usual).first()
+    # 9:16 is late; 20:00 is early; back at 15:05 is long, back at 14:40 isn't, whatever the bills say; 6:40 was another shift
+    assert (got.days, got.punched_days, got.other_shift_days, got.late_days, got.early_days, got.long_break_days, got.sundays) == (5, 4, 1, 1, 1, 1, 1)
+    half = pay.discipline_frame(days, agreed.withColumn("half_day", agreed.shift_end.isNotNull()), usual).first()
+    assert half.long_break_days == 0
+    by_habit = pay.discipline_frame(days, agreed.where("false"), spark.createDataFrame(
+        [("Ana", "2025-03", 530.0, 1260.0, 60.0)], usual.schema)).first()
+    assert (by_habit.late_days, by_habit.early_days, by_habit.long_break_days, by_habit.agreed) == (1, 2, 2, False)
+
+
+def test_a_month_of_pay_by_hand(spark):
+    rules = {"fixed_pct": 40.0, "performance_pct": 40.0, "discipline_pct": 20.0, "performance_floor": 55.0, "performance_cap": 110.0,
+             "free_incidents": 3.0, "pct_per_incident": 10.0, "early_exit_weight": 0.5, "returns_limit_pct": 4.0, "target_bonus_pct": 6.0,
+             "pay_days": 30.0, "sunday_pay": 500.0}
+    facts = [("a", False, rules, 80.0, 2.0, 4, 2, 0, 0.5, 1, 2), ("b", False, rules, 50.0, None, 0, 0, 0, None, 0, 0),
+             ("c", True, rules, 90.0, 4.5, 40, 0, 0, 0.0, 3, 0), ("d", False, None, 200.0, None, 0, 0, 3, 1.0, 0, 1)]
+    df = spark.createDataFrame([(e, e, "2025-03", 30000.0, *f) for e, *f in facts],
+                               "emp_code string, employee string, month string, base_pay double, on_trial boolean, rules map<string, double>, performance double, "
+                               "returns_pct double, late_days long, early_days long, long_break_days long, bonus_share double, lop_days long, sundays long")
+    got = {r.employee: (r.fixed, r.perf_pay, r.disc_pay, r.target_bonus, r.lop_amount, r.sunday_pay, r.payable) for r in pay.pay_slips(df).collect()}
+    assert got == {
+        "a": (12000, 9600, 4800, 900, 1000, 1000, 27300),       # 5 incidents, of which 2 cost 10 % each
+        "b": (12000, 0, 6000, 0, 0, 0, 18000),                  # below the floor
+        "c": (12000, 0, 0, 0, 3000, 0, 27000),                  # too many returns; on trial, so the base less three days
+        "d": (10500, 16200, 6000, 1500, 0, 0, 34200)}           # default rules: performance counts up to 120 %
+
+
+def test_steps_by_what_they_are_worth(spark):
+    slips = spark.createDataFrame([("Ana", "2025-03", 6000.0, 5000.0, 0.0, 1800.0, 900.0, False, False, 80.0, 12000.0)],
+                                  "employee string, month string, disc_max double, disc_pay double, lop_amount double, bonus_max double, target_bonus double, "
+                                  "below_floor boolean, too_many_returns boolean, performance double, perf_max double")
+    items = spark.createDataFrame([("Ana", "2025-03", "bills", 45.0), ("Ana", "2025-03", "range", 94.0), ("Ana", "2025-03", "sales", 100.0)],
+                                  "employee string, month string, item string, score double")
+    got = [(r["rank"], r.step, r["value"]) for r in pay.improvement_steps(slips, items).orderBy("rank").collect()]
+    assert got == [(1, "lift bills", 2000), (2, "keep shift discipline", 1000), (3, "reach all targets", 900), (4, "lift range", 40)]
+
+
+def test_scorecard_and_pay_of_the_tables(spark, sf01):
+    scores = pay.staff_scorecard(spark, sf01).collect()
+    assert scores and all(0 <= r.score <= 100 and r.output is not None and (r.prev_month or "") < r.month for r in scores)
+    slips = pay.pay_run(spark, sf01).collect()
+    total = {r.month: r for r in pay.pay_summary(spark, sf01).collect()}
+    assert {m: sum(s.payable for s in slips if s.month == m) for m in total} == {m: r.payable for m, r in total.items()}
+
+
+def test_output_of_real_roles_only(spark):
+    rows = [("Ana", m, role, n, measure, v, per_day) for m, role, n, measure, v, per_day in [
+        ("1", "billing", 900, "bills", 300.0, True), ("2", "billing", 400, "bills", 100.0, True), ("1", "fetching", 120, "products", 50.0, False),
+        ("2", "fetching", 200, "products", 25.0, False), ("2", "entry", 99, "rate_errors", 3.0, False), ("3", "billing", 500, "bills", 900.0, True)]]
+    filled = {"billing": 1.0, "fetching": 0.9, "entry": 0.85}
+    months = spark.createDataFrame([("Ana", "1", 10, filled), ("Ana", "2", 10, filled), ("Ana", "3", 4, filled)],
+                                   "employee string, month string, days long, filled map<string, double>")
+    measured = spark.createDataFrame(rows, "employee string, month string, role string, lines long, measure string, value double, per_day boolean")
+    got = {(r.month, r.role): r.score for r in pay.output_scores(measured, months).collect()}
+    # 120 lines are too small a part of the first month, 99 no role at all, and four days too few
+    assert got == {("1", "billing"): 100, ("2", "billing"): pytest.approx(100 / 3), ("2", "fetching"): 50}

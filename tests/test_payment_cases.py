@@ -51,3 +51,17 @@ def test_largest_and_payers(spark, folder):
     assert [r.amount for r in payments.payments_largest(spark, folder, n=3).collect()] == [600.0, 120.0, 80.0]
     found = payments.find_payer(spark, folder, "ines").collect()
     assert [(r.payments, r.total) for r in found] == [(3, 170.0)]
+
+
+def test_payer_names_are_compared_with_case_folded(spark, tmp_path):
+    # Payments made up for the test.
+    alerts = [(str(i), "trashed", 10.0, payer) for i, payer in enumerate(["Anna Strauß", "ANNA STRAUSS", "Stra Uss"])] + [("9", "flagged", None, "Unread")]
+    spark.createDataFrame([(m, dt.datetime(2025, 1, 1), s, "Bank", "x1", a, p, None, None, None, None, "credit", None, None, None) for m, s, a, p in alerts],
+                          "message_id string, mail_at timestamp_ntz, status string, bank_name string, account string, amount double, counterparty_name string, "
+                          "counterparty_vpa string, balance_after double, txn_date string, txn_time string, direction string, narration_raw string, upi_ref string, "
+                          "error string").write.parquet(f"{tmp_path}/in/pay_alerts.parquet")
+    for name in ("strauß", "Strauss", "STRAUSS anna"):
+        assert {r.payer for r in payments.find_payer(spark, f"{tmp_path}/in", name).collect()} == {"Anna Strauß", "ANNA STRAUSS"}
+    loaded = payments.payments_load(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert loaded.count() == 4
+    assert [spark.read.parquet(f"{tmp_path}/out/{t}").count() for t in ("payments", "unread_alerts")] == [3, 1]
