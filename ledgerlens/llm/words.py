@@ -132,7 +132,7 @@ class PieceEncoder:
     kept; then the memory starts afresh, so it stays bounded whatever the texts hold.
     """
 
-    def __init__(self, encode_new: Callable[[list[str], np.ndarray], list[Sequence[int]]], remember: int = 200_000):
+    def __init__(self, encode_new: Callable[[list[str], np.ndarray], list[Sequence[int]]], remember: int = 500_000):
         self.encode_new = encode_new
         self.remember = remember
         self._clear()
