@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.running import last_seen, running_sums
 from ledgerlens.sources.ledger import ledger
 from ledgerlens.sources.tables import read_table
 
 TOP_PAYABLES = 10
+SETTLED_WITHIN = 0.005      # an invoice counts as settled when less than this is missing
 
 
 def _dated(lines: DataFrame) -> DataFrame:
@@ -91,6 +93,59 @@ def account_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.withColumn("difference", difference).withColumn("status", status)
 
 
+def settlement_frame(lines: DataFrame) -> DataFrame:
+    """Invoices of an account with the part that is paid and the day on which they were settled.
+
+    Payments settle the oldest invoices first, whatever they were meant for, and an advance pays later invoices. So an invoice is
+    settled by the first payment at which the sum of payments reaches the sum of invoices up to it.
+    """
+    day = F.to_date(F.try_to_timestamp("line_date", F.lit("dd/MM/yyyy")))
+    change = F.coalesce("credit", F.lit(0.0)) - F.coalesce("debit", F.lit(0.0))
+    entries = lines.distinct().groupBy("party", "line_no", "voucher_no").agg(
+        F.round(F.sum(change), 6).alias("amount"), F.min(day).alias("day")).where(F.col("amount") != 0)
+    is_invoice = F.col("amount") > 0
+    sides = entries.withColumn("_invoice", F.when(is_invoice, F.col("amount"))).withColumn("_payment", F.when(~is_invoice, -F.col("amount")))
+    summed = running_sums(sides, ["party"], ["line_no", "voucher_no"], {"_billed": "_invoice", "_settled": "_payment"})
+    # Read from the largest sum down, the last payment seen before an invoice is the first that covers it.
+    reached = F.when(is_invoice, F.col("_billed") - SETTLED_WITHIN).otherwise(F.col("_settled"))
+    events = summed.withColumn("_down", -reached).withColumn("_after", is_invoice).withColumn(
+        "_paid_on", F.when(~is_invoice, F.struct("day")))
+    matched = last_seen(events, ["party"], ["_down", "_after", "line_no", "voucher_no"], "_paid_on", "_settling").where(is_invoice)
+    payments = sides.groupBy(F.col("party").alias("_party")).agg(F.coalesce(F.sum("_payment"), F.lit(0.0)).alias("_all_paid"))
+    left_over = F.col("_all_paid") - (F.col("_billed") - F.col("amount"))
+    paid = F.least(F.greatest(left_over, F.lit(0.0)), F.col("amount"))
+    found = matched.join(payments, F.col("party").eqNullSafe(F.col("_party"))).withColumn("open", F.round(F.col("amount") - paid, 2))
+    settled_on = F.when(F.col("open") <= 0, F.col("_settling.day"))
+    return found.select("party", "line_no", "voucher_no", "day", F.round("amount", 2).alias("amount"), F.round(paid, 2).alias("paid"),
+                        "open", settled_on.alias("settled_on"), F.datediff(settled_on, "day").alias("days_taken"))
+
+
+def invoice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which payment settled each supplier invoice, how many days that took, and what is still open."""
+    return settlement_frame(read_table(spark, data_dir, "party_ledger"))
+
+
+# DuckDB SQL of invoice_settlement: every invoice looks through all payments of its party.
+INVOICE_SETTLEMENT_SQL = """
+WITH e AS (SELECT party, line_no, voucher_no, round(sum(coalesce(credit, 0) - coalesce(debit, 0)), 6) AS amount,
+                  min(try_strptime(line_date, '%d/%m/%Y')::DATE) AS day
+           FROM (SELECT DISTINCT * FROM party_ledger) GROUP BY ALL),
+i AS (SELECT *, sum(amount) OVER (PARTITION BY party ORDER BY line_no NULLS FIRST, voucher_no NULLS FIRST ROWS UNBOUNDED PRECEDING) AS upto
+      FROM e WHERE amount > 0),
+s AS (SELECT *, sum(-amount) OVER (PARTITION BY party ORDER BY line_no NULLS FIRST, voucher_no NULLS FIRST ROWS UNBOUNDED PRECEDING) AS upto
+      FROM e WHERE amount < 0),
+t AS (SELECT party, sum(-amount) AS total FROM e WHERE amount < 0 GROUP BY party),
+f AS (SELECT i.party, i.line_no, i.voucher_no, first(s.day ORDER BY s.upto) AS paid_on
+      FROM i JOIN s ON s.party IS NOT DISTINCT FROM i.party AND s.upto >= i.upto - 0.005 GROUP BY ALL),
+p AS (SELECT i.*, least(greatest(coalesce(total, 0) - (upto - amount), 0), amount) AS paid, f.paid_on
+      FROM i LEFT JOIN t ON t.party IS NOT DISTINCT FROM i.party
+      LEFT JOIN f ON f.party IS NOT DISTINCT FROM i.party AND f.line_no IS NOT DISTINCT FROM i.line_no
+                 AND f.voucher_no IS NOT DISTINCT FROM i.voucher_no),
+o AS (SELECT *, CASE WHEN round(amount - paid, 2) <= 0 THEN paid_on END AS settled_on FROM p)
+SELECT party, line_no, voucher_no, day, round(amount, 2) AS amount, round(paid, 2) AS paid, round(amount - paid, 2) AS open, settled_on,
+       (settled_on - day)::INT AS days_taken FROM o
+"""
+
 # DuckDB SQL of account_check, over the ledger view.
 ACCOUNT_CHECK_SQL = """
 WITH account AS (SELECT DISTINCT * FROM party_ledger),

@@ -50,6 +50,23 @@ def month_facts(sales: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFram
     return md, facts
 
 
+def forecast_rule(a, b, n_months, units, sum_rate):
+    """(method, daily rate) of a product from its rates a, b in the last two months, the number of months, the units sold in all
+    of them and the sum of their rates."""
+    g = F.when(a != 0, clip((b - a) / F.when(a != 0, a), GROWTH_LOW, GROWTH_HIGH)).otherwise(F.lit(0.0))
+    method = (F.when(n_months == 1, METHOD_ONE_MONTH)
+              .when((a == 0) & (b > 0), METHOD_NEW)
+              .when((a > 0) & (b == 0), METHOD_STOPPED)
+              .when(units < LOW_VOLUME_UNITS, METHOD_LOW)
+              .when(g > TREND_FLAG, "Growing").when(g < -TREND_FLAG, "Declining").otherwise("Stable"))
+    rate = (F.when(n_months == 1, b)
+            .when((a == 0) & (b > 0), b)
+            .when((a > 0) & (b == 0), F.lit(0.0))
+            .when(units < LOW_VOLUME_UNITS, sum_rate / n_months)
+            .otherwise(b * (1 + g)))
+    return method, rate
+
+
 def forecast_frame(sales: DataFrame, scope: list[str]) -> DataFrame:
     """Next-month unit and value forecast per (scope..., product) from the scope's own months."""
     md, facts = month_facts(sales, scope)
@@ -62,18 +79,7 @@ def forecast_frame(sales: DataFrame, scope: list[str]) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("month") == F.col("m2"), F.col("rate"))), F.lit(0.0)).alias("a"),
         F.coalesce(F.sum(F.when(F.col("month") == F.col("m1"), F.col("rate"))), F.lit(0.0)).alias("b"),
         F.sum("rate").alias("sum_rate"), F.sum("u").alias("units"), F.sum("v").alias("value"))
-    a, b = F.col("a"), F.col("b")
-    g = F.when(a != 0, clip((b - a) / F.when(a != 0, a), GROWTH_LOW, GROWTH_HIGH)).otherwise(F.lit(0.0))
-    method = (F.when(F.col("n_months") == 1, METHOD_ONE_MONTH)
-              .when((a == 0) & (b > 0), METHOD_NEW)
-              .when((a > 0) & (b == 0), METHOD_STOPPED)
-              .when(F.col("units") < LOW_VOLUME_UNITS, METHOD_LOW)
-              .when(g > TREND_FLAG, "Growing").when(g < -TREND_FLAG, "Declining").otherwise("Stable"))
-    rate = (F.when(F.col("n_months") == 1, b)
-            .when((a == 0) & (b > 0), b)
-            .when((a > 0) & (b == 0), F.lit(0.0))
-            .when(F.col("units") < LOW_VOLUME_UNITS, F.col("sum_rate") / F.col("n_months"))
-            .otherwise(b * (1 + g)))
+    method, rate = forecast_rule(*map(F.col, ["a", "b", "n_months", "units", "sum_rate"]))
     target = next_month(F.col("m1"))
     avg_price = F.when(F.col("units") > 0, F.col("value") / F.col("units")).otherwise(F.lit(0.0))
     out = (per.withColumn("method", method).withColumn("daily_rate", rate)

@@ -107,6 +107,24 @@ def distributor_top_products(spark: SparkSession, data_dir: str, top: int = TOP_
         "embedded_profit", "margin_pct")
 
 
+def supplier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each supplier of a product charges with free goods and discounts counted in, and what was overpaid against the
+    cheapest one.
+
+    Prices are shares of the MRP value, so other pack sizes and later price rises can be compared. Product and supplier names
+    count as written; products that were received without any MRP value are left out.
+    """
+    lines = _valid(spark, data_dir).where(F.col("qty") > 0)
+    charged = lines.groupBy("product", "supplier").agg(
+        F.countDistinct("inv_no").alias("invoices"), F.max("day").alias("last_day"), F.sum("net_cost").alias("spent"),
+        F.sum("max_sell").alias("_value")).where(F.col("_value") > 0)
+    rivals = Window.partitionBy("product")
+    priced = charged.withColumn("cost_pct", 100 * F.col("spent") / F.col("_value")).withColumns({
+        "suppliers": F.count(F.lit(1)).over(rivals), "cheapest_pct": F.min("cost_pct").over(rivals)})
+    extra = F.when(F.col("cost_pct") > F.col("cheapest_pct"), F.col("spent") - F.col("cheapest_pct") / 100 * F.col("_value"))
+    return priced.withColumn("overpaid", F.round(F.coalesce(extra, F.lit(0.0)), 2)).drop("_value")
+
+
 def entry_staff_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per purchase-entry employee: invoices, lines, value, rate-above-MRP errors, embedded profit, margin."""
     lines = distributor_lines_frame(ledger(spark, data_dir).purchases).where(F.col("entered_by").isNotNull())
@@ -194,3 +212,15 @@ SELECT source_file, row_no, supplier, product, month, coalesce(mrp > 0, false) A
             - (qty * sale_rate - coalesce(disc_amt, 0)) END AS embedded_profit
 FROM purchases
 """
+
+# DuckDB SQL of supplier_prices.
+SUPPLIER_PRICES_SQL = """
+WITH l AS (SELECT *, mrp / (1 + coalesce(tax_rate, 0) / 100) * (qty + coalesce(free_qty, 0)) AS sell,
+                  qty * sale_rate - coalesce(disc_amt, 0) AS cost FROM purchases WHERE mrp > 0 AND qty > 0),
+g AS (SELECT product, supplier, count(DISTINCT inv_no) AS invoices, max(day) AS last_day, sum(cost) AS spent, sum(sell) AS sell
+      FROM l GROUP BY ALL HAVING sum(sell) > 0),
+b AS (SELECT product, count(*) AS suppliers, min(100 * spent / sell) AS cheapest_pct FROM g GROUP BY product)
+SELECT g.product, supplier, invoices, last_day, spent, 100 * spent / sell AS cost_pct, suppliers, cheapest_pct,
+       round(spent - cheapest_pct / 100 * sell, 2) AS overpaid
+FROM g JOIN b ON g.product IS NOT DISTINCT FROM b.product
+"""

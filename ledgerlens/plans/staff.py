@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clock_text, is_timed, minute_of_day, month_index, pretax
 from ledgerlens.plans.stock import profit_margin_frame
+from ledgerlens.operators.running import running_sums
 from ledgerlens.sources.ledger import Ledger, ledger, staff_lookup, with_staff_key
 from ledgerlens.sources.tables import read_table
 
@@ -47,13 +48,13 @@ def biller_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def rare_products_frame(sales: DataFrame, cut: float = RARE_CUT) -> DataFrame:
     """Products ranked by sale lines; beyond ``cut`` of the cumulative share they are rare.
 
-    The running sum needs one global order; it runs on the product-grain aggregate (one row per product).
+    Each task sums a range of the products, so none sees them all.
     """
-    g = sales.groupBy("product").agg(F.count(F.lit(1)).alias("lines"))
-    w = Window.orderBy(F.desc("lines"), F.asc("product")).rowsBetween(Window.unboundedPreceding, 0)
-    total = g.agg(F.sum("lines").alias("_t"))
-    return (g.crossJoin(total).withColumn("cum_share", F.sum("lines").over(w) / F.col("_t"))
-            .withColumn("rare", F.col("cum_share") > cut).drop("_t"))
+    g = sales.groupBy("product").agg(F.count(F.lit(1)).alias("lines")).withColumn("_fewer", -F.col("lines"))
+    summed = running_sums(g, [], ["_fewer", "product"], {"_upto": "lines"})
+    total = summed.agg(F.sum("lines").alias("_t"))
+    return (summed.crossJoin(total).withColumn("cum_share", F.col("_upto") / F.col("_t"))
+            .select("product", "lines", "cum_share", (F.col("cum_share") > cut).alias("rare")))
 
 
 def rare_products(spark: SparkSession, data_dir: str) -> DataFrame:
