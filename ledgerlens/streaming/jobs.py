@@ -4,7 +4,7 @@ Every job reads a landing folder of Parquet files (one file per upload or mail b
 first), keeps its progress in a checkpoint folder and writes each micro-batch with ``foreachBatch`` to
 ``<out>/batch_id=<n>`` in overwrite mode. A micro-batch replayed after a failure rewrites exactly its own
 folder, so a stop and restart at any point neither loses nor repeats rows. De-duplication state (bills,
-activity stamps) lives in the state store and is checkpointed with the query.
+activity stamps) and the sessions of payers live in the state store and are checkpointed with the query.
 
 The final views are aggregates over the written batches. Batch tables stay the truth for any lateness; the
 streaming jobs never drop late rows (a mail can arrive days after the payment), they only count them.
@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.columns import branch_code, branch_label, collapse_spaces, is_timed, python_title
@@ -154,28 +156,61 @@ def late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------ sessions
-def sessions_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str,
-                    schema: StructType | None = None, max_files: int = 1) -> DataFrame:
-    """Payments per payer address as alert mails arrive; sessions close after twelve idle hours."""
+SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, totals array<double>"
+SESSION_CHANGES = "vpa string, start_us bigint, end_us bigint, payments bigint, total double"
+
+
+def join_sessions(sessions, gap: int) -> list[tuple]:
+    """Sessions (start, end, payments, total) with those no further apart than ``gap`` made one."""
+    joined = []
+    for start, end, payments, total in sorted(sessions):
+        if joined and start - joined[-1][1] <= gap:
+            first, last, n, amount = joined[-1]
+            joined[-1] = (first, max(last, end), n + payments, amount + total)
+        else:
+            joined.append((start, end, payments, total))
+    return joined
+
+
+def _session_changes(gap: int):
+    """Update of one payer: the state holds the sessions, not the payments; the sessions that changed come out.
+
+    A late payment can join two sessions. The later one is then gone and comes out with 0 payments.
+    """
+    def update(key, chunks, state):
+        old = list(zip(*(list(column) for column in state.get))) if state.exists else []
+        now = old
+        for chunk in chunks:
+            now = join_sessions([*now, *((t, t, 1, a) for t, a in zip(chunk["paid_us"].tolist(), chunk["amount"].tolist()))], gap)
+        state.update(tuple(map(list, zip(*now))))
+        starts = {s[0] for s in now}
+        changes = [s for s in now if s not in set(old)] + [(s[0], s[1], 0, 0.0) for s in old if s[0] not in starts]
+        yield pd.DataFrame([(key[0], *s) for s in changes], columns=["vpa", "start_us", "end_us", "payments", "total"])
+    return update
+
+
+def sessions_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, schema: StructType | None = None,
+                    max_files: int = 1, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Payments per payer address as alert mails arrive; sessions close after twelve idle hours (exactly twelve stay in the session).
+
+    Sessions are the state of the stream, so no batch reads earlier payments. A mail that arrives twice counts once.
+    """
     rows = (payments_frame(_source(spark, landing, schema, max_files)).where(F.col("kind") == PAYMENT)
-            .select("message_id", F.lower(F.trim("counterparty_vpa")).alias("vpa"), "paid_at", "amount"))
-    _run(rows, _batch_writer(out_dir), checkpoint)
+            .dropDuplicates(["message_id"])
+            .select(F.lower(F.trim("counterparty_vpa")).alias("vpa"), F.unix_micros(F.col("paid_at").cast("timestamp")).alias("paid_us"), "amount"))
+    changes = rows.groupBy("vpa").applyInPandasWithState(
+        _session_changes(gap_seconds * 1_000_000), SESSION_CHANGES, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    _run(changes, _batch_writer(out_dir), checkpoint)
     return sessions_view(spark, out_dir)
 
 
-def sessions_view(spark: SparkSession, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Sessions from the written payments: a new session starts when the gap to the previous payment of the
-    same address exceeds the gap (exactly the gap stays in the session). Partitioned by address."""
-    p = _written(spark, out_dir, "message_id string, vpa string, paid_at timestamp_ntz, amount double")
-    p = p.dropDuplicates(["message_id"])
-    w = Window.partitionBy("vpa").orderBy("paid_at", "message_id")
-    secs = F.unix_micros(F.col("paid_at").cast("timestamp")) / 1e6
-    gap = secs - F.lag(secs).over(w)
-    p = p.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    p = p.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return p.groupBy("vpa", "_sid").agg(
-        F.min("paid_at").alias("session_start"), F.max("paid_at").alias("session_end"),
-        F.count(F.lit(1)).alias("payments"), F.round(F.sum("amount"), 2).alias("total")).drop("_sid")
+def sessions_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest state of every session."""
+    written = spark.read.schema(SESSION_CHANGES + ", batch_id bigint").parquet(out_dir)
+    latest = written.groupBy("vpa", "start_us").agg(F.max_by(F.struct("end_us", "payments", "total"), "batch_id").alias("s"))
+    stamp = lambda us: F.timestamp_micros(us).cast("timestamp_ntz")
+    return latest.where("s.payments > 0").select("vpa", stamp("start_us").alias("session_start"), stamp("s.end_us").alias("session_end"),
+                                                 "s.payments", F.round("s.total", 2).alias("total"))
 
 
 # ------------------------------------------------------------------------------------------ ingest

@@ -82,6 +82,22 @@ def test_sessions_stream(spark, sf001, tmp_path):
     assert_matches(got, duck(sf001, SESSIONS_SQL), ["vpa", "session_start"], atol=1e-6)
 
 
+def test_sessions_go_on_after_a_restart(spark, sf001, tmp_path):
+    """The second run starts from the state; mails arrive in reverse, so late ones join sessions."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    alerts = read_table(spark, sf001, "pay_alerts")
+    parts = alerts.withColumn("_part", F.pmod(F.hash("message_id"), F.lit(4)))
+    for i in range(4):
+        parts.where(F.col("_part") == 3 - i).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.sessions_stream(spark, landing, out, ckpt, alerts.schema)
+    assert_matches(got, duck(sf001, SESSIONS_SQL), ["vpa", "session_start"], atol=1e-6)
+
+
+def test_a_late_payment_joins_two_sessions():
+    assert jobs.join_sessions([(0, 10, 2, 5.0), (30, 40, 1, 1.0), (20, 20, 1, 2.0)], 10) == [(0, 40, 4, 8.0)]
+    assert jobs.join_sessions([(0, 10, 2, 5.0), (21, 40, 1, 1.0)], 10) == [(0, 10, 2, 5.0), (21, 40, 1, 1.0)]
+
+
 def test_payment_windows_total(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     _land(sf001, "pay_alerts", [], "mail_at", landing, by_day=True)
