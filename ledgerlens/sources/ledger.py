@@ -19,6 +19,7 @@ uploads (a table of one row per register-month, which AQE broadcasts after measu
 
 from __future__ import annotations
 
+import hashlib
 import threading
 from dataclasses import dataclass, field
 
@@ -29,6 +30,7 @@ from ledgerlens.functions.columns import (
     UNRECOGNIZED_CHANNEL, branch_code, branch_label, collapse_spaces, digits_only, month_of, one_if_zero,
     python_title)
 from ledgerlens.session import materialize, session_id
+from ledgerlens.sources.ledger_store import stored_rows
 from ledgerlens.sources.tables import read_table, table_version
 
 SALE = "sale"
@@ -223,6 +225,38 @@ def build_ledger(spark: SparkSession, data_dir: str, manifest: DataFrame | None
     return Ledger(sales=sales, purchases=purchases, manifest=manifest, data_dir=data_dir)
 
 
+STORE_SETTING = "ledgerlens.ledgerStore"
+RULES_VERSION = 1       # raise it when the rules for ledger rows change, so that stored ledgers are built anew
+
+
+def _content(table: DataFrame) -> str:
+    """A text that changes with the rows or columns of a small table."""
+    total = table.agg(F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).cast("string")).first()[0]
+    return f"{table.schema.simpleString()} {total}"
+
+
+def update_ledger(spark: SparkSession, data_dir: str, store: str, manifest: DataFrame | None = None) -> Ledger:
+    """The ledger of ``data_dir`` kept under the folder ``store``: only months whose upload has changed are built and written.
+
+    New staff names or branch codes change rows of any month, so then all are built anew.
+    """
+    manifest = materialize(build_ledger(spark, data_dir).manifest, "ledger-manifest") if manifest is None else manifest
+    names = " ".join(_content(read_table(spark, data_dir, t)) for t in ("branch_codes", "staff"))
+
+    def kept(register: str, table: str) -> DataFrame:
+        def build(uploads: DataFrame) -> DataFrame:
+            led = build_ledger(spark, data_dir, uploads)
+            return led.sales if register == SALE else led.purchases
+
+        active = manifest.where((F.col("register") == register) & (F.col("status") == "active"))
+        columns = read_table(spark, data_dir, table).schema.simpleString()
+        version = hashlib.sha256(f"{RULES_VERSION} {columns} {names}".encode()).hexdigest()
+        return stored_rows(spark, f"{store.rstrip('/')}/{register}", active, version, build)
+
+    return Ledger(sales=kept(SALE, "bill_lines"), purchases=kept(PURCHASE, "purchase_lines"), manifest=manifest, data_dir=data_dir,
+                  written=True)
+
+
 _LOCK = threading.Lock()
 _CACHE: dict = {}
 
@@ -233,16 +267,21 @@ def ledger(spark: SparkSession, data_dir: str) -> Ledger:
     Every report reads the same two views. They are computed once and written as Parquet (partitioned by
     month) under the session's checkpoint folder, then read back: reports get shallow plans with column
     pruning and month pruning, and a lost executor re-reads files instead of recomputing the upload rules.
-    Set ``ledgerlens.cacheLedger`` to false to get the plain lazy plan.
+    Set ``ledgerlens.cacheLedger`` to false to get the plain lazy plan, and ``ledgerlens.ledgerStore`` to a shared folder to
+    keep the ledger between sessions.
     """
     if spark.conf.get("ledgerlens.cacheLedger", "true").lower() != "true":
         return build_ledger(spark, data_dir)
-    key = (session_id(spark), data_dir, table_version(data_dir))
+    key = (session_id(spark), data_dir, table_version(spark, data_dir), spark.conf.get(STORE_SETTING, None))
     with _LOCK:
         hit = _CACHE.get(key)
         if hit is not None:
             return hit
         manifest = materialize(build_ledger(spark, data_dir).manifest, "ledger-manifest")
+        store = spark.conf.get(STORE_SETTING, None)
+        if store:
+            led = _CACHE[key] = update_ledger(spark, data_dir, store, manifest)
+            return led
         led = build_ledger(spark, data_dir, manifest)
         led = Ledger(sales=materialize(led.sales, "ledger-sales", ["month"]),
                      purchases=materialize(led.purchases, "ledger-purchases", ["month"]),

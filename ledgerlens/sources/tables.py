@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "bill_lines", "purchase_lines", "product_master", "branch_codes", "staff", "attendance",
@@ -21,8 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_version(data_dir: str, names=TABLES) -> tuple:
-    """Modification stamps of the table files, used to key cached views (local or mounted folders)."""
+def table_version(spark: SparkSession, data_dir: str, names=TABLES) -> tuple:
+    """Modification stamps of the table files, used to key cached views.
+
+    Files in a store that only Spark reaches are listed by Spark, without reading them.
+    """
+    if "://" in data_dir:
+        found = spark.read.format("binaryFile").load(table_path(data_dir, "{" + ",".join(names) + "}"))
+        return tuple(found.agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum("length")).first())
     stamps = []
     for name in names:
         path = table_path(data_dir, name)
