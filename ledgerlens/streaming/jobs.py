@@ -22,18 +22,22 @@ from pyspark.sql.types import StructType
 
 from ledgerlens.functions.columns import branch_code, branch_label, collapse_spaces, is_timed, python_title
 from ledgerlens.plans.payments import PAYMENT, UNREAD, payments_frame
+from ledgerlens.session import setting, unsorted_partitions
 from ledgerlens.sources.ledger import (
-    PURCHASE, SALE, UPLOAD_KEY, ledger_rows, purchase_view, sale_view, staff_lookup, upload_manifest)
+    PURCHASE, SALE, UPLOAD_KEY, ledger_rows, manifest_of_days, purchase_view, sale_view, staff_lookup, upload_days)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_GAP_SECONDS = 12 * 3600
 LATE_BOUND_DAYS = 7
 GRAINS = ("hour", "day", "week", "month")
+BATCH_SIZE = 128 * 1024 * 1024      # bytes
 
 
-def _source(spark: SparkSession, landing: str, schema: StructType | None, max_files: int) -> DataFrame:
+def _source(spark: SparkSession, landing: str, schema: StructType | None, max_files: int | None) -> DataFrame:
+    """The landing folder in batches of ``max_files`` files, or of BATCH_SIZE: a batch has a cost of its own, whatever it reads."""
     schema = schema or spark.read.parquet(landing).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_SIZE)
+    return spark.readStream.schema(schema).option(*limit).parquet(landing)
 
 
 def _batch_writer(out_dir: str, extra=None):
@@ -216,10 +220,11 @@ def sessions_view(spark: SparkSession, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------------------------ ingest
 def register_ingest_stream(spark: SparkSession, landing: str, register: str, out_dir: str, checkpoint: str,
                            branch_codes: DataFrame, staff: DataFrame, schema: StructType | None = None,
-                           max_files: int = 1) -> DataFrame:
-    """Register ingest as uploads land. Each batch appends the landed rows (``<out>/landed``), recomputes the
-    manifest over all uploads seen so far, rewrites the ledger months whose current upload changed (dynamic
-    partition overwrite under ``<out>/ledger``) and rewrites ``<out>/manifest`` and ``<out>/rejected``."""
+                           max_files: int | None = None) -> DataFrame:
+    """Register ingest as uploads land. Each batch appends the landed rows (``<out>/landed``) and their count per upload and day
+    (``<out>/days``), makes the manifest over all uploads seen so far from these counts, writes the ledger months whose current
+    upload changed (dynamic partition overwrite under ``<out>/ledger``) and rewrites ``<out>/manifest`` and ``<out>/rejected``.
+    Of earlier batches it reads only the rows of an upload that has become current since."""
     if register not in (SALE, PURCHASE):
         raise ValueError("register must be 'sale' or 'purchase'")
     date_col = "bill_date" if register == SALE else "inv_date"
@@ -227,31 +232,31 @@ def register_ingest_stream(spark: SparkSession, landing: str, register: str, out
     lookup = staff_lookup(staff)
 
     def process(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{base}/landed/batch_id={batch_id}")
-        landed = spark.read.parquet(f"{base}/landed").drop("batch_id")
-        manifest = upload_manifest(landed, date_col, register).cache()
-        manifest.count()
+        batch = f"batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(f"{base}/landed/{batch}")
+        landed = spark.read.schema(df.schema).parquet(f"{base}/landed/{batch}")
+        upload_days(landed, date_col).write.mode("overwrite").parquet(f"{base}/days/{batch}")
+        days = spark.read.parquet(f"{base}/days")
+        manifest = manifest_of_days(days, register).cache()
         previous = _written(spark, f"{base}/manifest", "source_file string, landed_at timestamp_ntz, "
                                                       "upload_month string, status string")
-        now_active = manifest.where(F.col("status") == "active").select(*UPLOAD_KEY, "upload_month")
         was_active = previous.where(F.col("status") == "active").select(*UPLOAD_KEY, "upload_month")
-        changed = (now_active.join(was_active, UPLOAD_KEY + ["upload_month"], "left_anti").select("upload_month")
-                   .unionByName(was_active.join(now_active, UPLOAD_KEY + ["upload_month"], "left_anti")
-                                .select("upload_month")).distinct())
-        rows = ledger_rows(landed, manifest, date_col)
-        rows = rows.join(changed, rows["upload_month"] == changed["upload_month"], "left_semi")
+        changed = manifest.where(F.col("status") == "active").join(was_active, [*UPLOAD_KEY, "upload_month"], "left_anti")
+        batches = [r.batch_id for r in days.join(changed, UPLOAD_KEY, "left_semi").select("batch_id").distinct().collect()]
+        if batches:
+            write_months(df.schema, changed, batches)
+        manifest.write.mode("overwrite").parquet(f"{base}/manifest")
+        manifest.where(F.col("status") != "active").write.mode("overwrite").parquet(f"{base}/rejected")
+        manifest.unpersist()
+
+    def write_months(columns: StructType, uploads: DataFrame, batches: list[int]) -> None:
+        landed = spark.read.schema(columns).parquet(*(f"{base}/landed/batch_id={b}" for b in batches))
+        rows = ledger_rows(landed, uploads, date_col)
         view = (sale_view(rows, branch_codes, lookup, names_from=landed) if register == SALE
                 else purchase_view(rows, lookup, names_from=landed))
         view = view.withColumn("ledger_month", F.col("upload_month"))
-        old_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
+        with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), unsorted_partitions(spark):
             view.write.mode("overwrite").partitionBy("ledger_month").parquet(f"{base}/ledger")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", old_mode)
-        manifest.write.mode("overwrite").parquet(f"{base}/manifest")
-        manifest.where(F.col("status") != "active").write.mode("overwrite").parquet(f"{base}/rejected")
-        manifest.unpersist()
 
     _run(_source(spark, landing, schema, max_files), process, checkpoint)
     return _written(spark, f"{base}/manifest",

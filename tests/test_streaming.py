@@ -127,6 +127,35 @@ def test_register_ingest_stream_equals_batch(spark, sf001, tmp_path):
     assert led.count() == build_ledger(spark, sf001).sales.count()
 
 
+def test_ingest_reads_no_rows_of_earlier_batches(spark, tmp_path):
+    """Small uploads come in one batch. A later batch needs earlier rows only if their upload becomes current."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    schema = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "bill_lines").schema
+    codes = spark.createDataFrame([("24A", "Centre", "retail", "unit")], "code string, branch string, channel string, qty_unit string")
+    staff = spark.createDataFrame([("Asha", ["asha k"])], "name string, aliases array<string>")
+
+    def upload(month, days, landed):
+        rows = spark.range(1, days + 1).select(
+            F.lit(f"{month}-{days}.xlsx").alias("source_file"), F.col("id").alias("row_no"), F.lit(landed).cast("timestamp_ntz").alias("landed_at"),
+            F.to_timestamp_ntz(F.format_string(f"{month}-%02d", "id")).alias("bill_date"), F.lit("24A1").alias("inv_no"), F.lit("ASHA K").alias("billed_by"))
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in rows.columns]
+        rows.select("*", *missing).select(schema.names).coalesce(1).write.mode("append").parquet(landing)
+
+    def ingest():
+        jobs.register_ingest_stream(spark, landing, "sale", out, ckpt, codes, staff, schema)
+        rows = jobs.ledger_written(spark, out).groupBy("source_file", "biller").count().collect()
+        return {(r.source_file, r.biller, r["count"]) for r in rows}
+
+    april, may, wider = (("2024-04-20.xlsx", "Asha", 20), ("2024-05-10.xlsx", "Asha", 10), ("2024-05-25.xlsx", "Asha", 25))
+    upload("2024-04", 20, "2024-05-01")
+    upload("2024-05", 10, "2024-05-11")
+    assert ingest() == {april, may}
+    assert os.listdir(f"{out}/landed") == ["batch_id=0"]
+    os.rename(f"{out}/landed/batch_id=0", tmp_path / "away")
+    upload("2024-05", 25, "2024-06-01")
+    assert ingest() == {april, wider}
+
+
 def _replay(events, per_window, cap):
     """Ordered replay of the limiter rules, one user at a time."""
     out = {}
