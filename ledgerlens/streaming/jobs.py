@@ -68,7 +68,7 @@ def _written(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 # ------------------------------------------------------------------------------------------ footfall
 def footfall_stream(spark: SparkSession, landing: str, branch_codes: DataFrame, out_dir: str, checkpoint: str,
-                    schema: StructType | None = None, max_files: int = 1) -> DataFrame:
+                    schema: StructType | None = None, max_files: int | None = None) -> DataFrame:
     """Bills per branch and day as sale rows arrive; a bill counts once per day however often it is
     re-uploaded. The day is the stored bill date (no repair), late rows count under their own date."""
     codes = branch_codes.select(F.upper("code").alias("branch_code"), F.col("branch").alias("_b"))
@@ -95,7 +95,7 @@ def _stream_staff_key(df: DataFrame, lookup: DataFrame, src: str) -> DataFrame:
 
 
 def shift_days_stream(spark: SparkSession, landing: str, staff: DataFrame, out_dir: str, checkpoint: str,
-                      schema: StructType | None = None, max_files: int = 1) -> DataFrame:
+                      schema: StructType | None = None, max_files: int | None = None) -> DataFrame:
     """Running first and last activity stamp and stamp count per employee and day as sale rows arrive.
     A stamp is a distinct (employee, timed bill_date); repeats from re-uploads count once."""
     lookup = staff_lookup(staff)
@@ -194,7 +194,7 @@ def _session_changes(gap: int):
 
 
 def sessions_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, schema: StructType | None = None,
-                    max_files: int = 1, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+                    max_files: int | None = None, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Payments per payer address as alert mails arrive; sessions close after twelve idle hours (exactly twelve stay in the session).
 
     Sessions are the state of the stream, so no batch reads earlier payments. A mail that arrives twice counts once.

@@ -56,6 +56,16 @@ def test_footfall_stream_with_restart(spark, sf001, tmp_path):
     assert_matches(got, duck(sf001, FOOTFALL_SQL), ["branch", "day"])
 
 
+def test_small_uploads_share_a_batch(spark, sf001, tmp_path):
+    landing, n = str(tmp_path / "in"), 5
+    schema = read_table(spark, sf001, "bill_lines").schema
+    _land(sf001, "bill_lines", ["source_file", "landed_at"], "landed_at", landing, 0, n)
+    jobs.footfall_stream(spark, landing, read_table(spark, sf001, "branch_codes"), str(tmp_path / "f"), str(tmp_path / "fc"), schema)
+    jobs.shift_days_stream(spark, landing, read_table(spark, sf001, "staff"), str(tmp_path / "s"), str(tmp_path / "sc"), schema)
+    for out in ("f", "s"):
+        assert [d for d in os.listdir(tmp_path / out) if d.startswith("batch_id=")] == ["batch_id=0"]
+
+
 SESSIONS_SQL = """
 WITH p AS (SELECT message_id, lower(trim(counterparty_vpa)) AS vpa, amount,
              CASE WHEN try_strptime(txn_date, '%d-%m-%y') IS NOT NULL
