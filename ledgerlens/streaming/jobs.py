@@ -6,8 +6,9 @@ first), keeps its progress in a checkpoint folder and writes each micro-batch wi
 folder, so a stop and restart at any point neither loses nor repeats rows. De-duplication state (bills,
 activity stamps) and the sessions of payers live in the state store and are checkpointed with the query.
 
-The final views are aggregates over the written batches. Batch tables stay the truth for any lateness; the
-streaming jobs never drop late rows (a mail can arrive days after the payment), they only count them.
+The final views are aggregates over the written batches. Branches and employees are named there: a lookup table
+joined to the stream would be sent to every executor again for each batch. Batch tables stay the truth for any
+lateness; the streaming jobs never drop late rows (a mail can arrive days after the payment), they only count them.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from ledgerlens.functions.columns import branch_code, branch_label, collapse_spaces, is_timed, python_title
+from ledgerlens.functions.columns import branch_code, branch_label, collapse_spaces, is_timed
 from ledgerlens.plans.payments import PAYMENT, UNREAD, payments_frame
 from ledgerlens.session import setting, unsorted_partitions
 from ledgerlens.sources.ledger import (
-    PURCHASE, SALE, UPLOAD_KEY, ledger_rows, manifest_of_days, purchase_view, sale_view, staff_lookup, upload_days)
+    PURCHASE, SALE, UPLOAD_KEY, ledger_rows, manifest_of_days, purchase_view, sale_view, staff_lookup, upload_days,
+    with_staff_keys)
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SESSION_GAP_SECONDS = 12 * 3600
@@ -71,45 +73,36 @@ def footfall_stream(spark: SparkSession, landing: str, branch_codes: DataFrame,
                     schema: StructType | None = None, max_files: int | None = None) -> DataFrame:
     """Bills per branch and day as sale rows arrive; a bill counts once per day however often it is
     re-uploaded. The day is the stored bill date (no repair), late rows count under their own date."""
-    codes = branch_codes.select(F.upper("code").alias("branch_code"), F.col("branch").alias("_b"))
-    rows = (_source(spark, landing, schema, max_files)
-            .withColumn("branch_code", branch_code("inv_no")).join(codes, "branch_code", "left")
-            .select(branch_label(F.col("branch_code"), F.col("_b")).alias("branch"),
-                    F.to_date("bill_date").alias("day"), "inv_no")
-            .dropDuplicates(["branch", "day", "inv_no"]))
-    _run(rows, _batch_writer(out_dir), checkpoint)
-    return footfall_view(spark, out_dir)
+    bills = _source(spark, landing, schema, max_files).select(F.to_date("bill_date").alias("day"), "inv_no").dropDuplicates()
+    _run(bills, _batch_writer(out_dir), checkpoint)
+    return footfall_view(spark, out_dir, branch_codes)
 
 
-def footfall_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    bills = _written(spark, out_dir, "branch string, day date, inv_no string")
-    return bills.groupBy("branch", "day").agg(F.countDistinct("inv_no").alias("bills"))
+def footfall_view(spark: SparkSession, out_dir: str, branch_codes: DataFrame) -> DataFrame:
+    bills = _written(spark, out_dir, "day date, inv_no string").withColumn("branch_code", branch_code("inv_no"))
+    counts = bills.groupBy("branch_code", "day").agg(F.countDistinct("inv_no").alias("bills"))
+    codes = branch_codes.select(F.upper("code").alias("branch_code"), F.col("branch").alias("_b"))
+    named = (counts.join(codes, "branch_code", "left").withColumn("branch", branch_label(F.col("branch_code"), F.col("_b")))
+             .dropDuplicates(["branch_code", "branch", "day"]))     # a code can be listed twice
+    return named.groupBy("branch", "day").agg(F.sum("bills").alias("bills"))
 
 
 # ------------------------------------------------------------------------------------------ shift days
-def _stream_staff_key(df: DataFrame, lookup: DataFrame, src: str) -> DataFrame:
-    norm = collapse_spaces(src)
-    k = f"_{src}_k"
-    out = df.withColumn(k, F.lower(norm)).join(lookup.select(F.col("k").alias(k), F.col("emp").alias(f"{k}e")), k, "left")
-    return out.withColumn(f"{src}_key", F.when(F.col(k).isNotNull(), F.coalesce(F.col(f"{k}e"), python_title(norm))))
-
-
 def shift_days_stream(spark: SparkSession, landing: str, staff: DataFrame, out_dir: str, checkpoint: str,
                       schema: StructType | None = None, max_files: int | None = None) -> DataFrame:
     """Running first and last activity stamp and stamp count per employee and day as sale rows arrive.
     A stamp is a distinct (employee, timed bill_date); repeats from re-uploads count once."""
-    lookup = staff_lookup(staff)
-    src = _source(spark, landing, schema, max_files).where(is_timed("bill_date"))
-    src = _stream_staff_key(_stream_staff_key(src, lookup, "billed_by"), lookup, "given_by")
-    stamps = (src.select(F.explode(F.array("billed_by_key", "given_by_key")).alias("employee"), "bill_date")
-              .where(F.col("employee").isNotNull())
-              .dropDuplicates(["employee", "bill_date"]))
+    names = F.explode(F.array(collapse_spaces("billed_by"), collapse_spaces("given_by")))
+    stamps = (_source(spark, landing, schema, max_files).where(is_timed("bill_date")).select(names.alias("name"), "bill_date")
+              .where(F.col("name").isNotNull())
+              .dropDuplicates())
     _run(stamps, _batch_writer(out_dir), checkpoint)
-    return shift_days_view(spark, out_dir)
+    return shift_days_view(spark, out_dir, staff)
 
 
-def shift_days_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    s = _written(spark, out_dir, "employee string, bill_date timestamp_ntz").distinct()
+def shift_days_view(spark: SparkSession, out_dir: str, staff: DataFrame) -> DataFrame:
+    stamps = _written(spark, out_dir, "name string, bill_date timestamp_ntz")
+    s = with_staff_keys(stamps, staff_lookup(staff), [("name", "employee")]).select("employee", "bill_date").distinct()
     return s.groupBy("employee", F.to_date("bill_date").alias("day")).agg(
         F.min("bill_date").alias("first_stamp"), F.max("bill_date").alias("last_stamp"),
         F.count(F.lit(1)).alias("stamps"))

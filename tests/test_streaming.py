@@ -66,6 +66,29 @@ def test_small_uploads_share_a_batch(spark, sf001, tmp_path):
         assert [d for d in os.listdir(tmp_path / out) if d.startswith("batch_id=")] == ["batch_id=0"]
 
 
+def test_batches_join_no_lookup_tables(spark, sf001, tmp_path, monkeypatch, capsys):
+    """A lookup table joined to the stream would be sent out again for each batch."""
+    monkeypatch.setattr(jobs, "_run", lambda stream, *args, **kwargs: stream.explain())
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    schema = read_table(spark, sf001, "bill_lines").schema
+    os.makedirs(landing)
+    jobs.footfall_stream(spark, landing, read_table(spark, sf001, "branch_codes"), out, ckpt, schema)
+    jobs.shift_days_stream(spark, landing, read_table(spark, sf001, "staff"), out, ckpt, schema)
+    plans = capsys.readouterr().out
+    assert plans.count("StreamingDeduplicate") == 2 and "Join" not in plans
+
+
+def test_bills_count_once_for_a_branch_with_several_codes(spark, tmp_path):
+    """Codes in any case, one of them listed twice; the bills are made up for the test."""
+    out = str(tmp_path / "out")
+    bills = [("24A1",), ("24a2",), ("25A1",), ("99Z1",), ("no code",)]
+    (spark.createDataFrame(bills, "inv_no string").select(F.to_date(F.lit("2024-05-01")).alias("day"), "inv_no")
+     .write.parquet(f"{out}/batch_id=0"))
+    codes = spark.createDataFrame([("24a", "Centre"), ("24A", "Centre"), ("25A", "Centre")], "code string, branch string")
+    got = {r.branch: r.bills for r in jobs.footfall_view(spark, out, codes).collect()}
+    assert got == {"Centre": 3, "Unknown branch (99Z)": 1, "Unknown branch": 1}
+
+
 SESSIONS_SQL = """
 WITH p AS (SELECT message_id, lower(trim(counterparty_vpa)) AS vpa, amount,
              CASE WHEN try_strptime(txn_date, '%d-%m-%y') IS NOT NULL
