@@ -4,7 +4,7 @@ Every job reads a landing folder of Parquet files (one file per upload or mail b
 first), keeps its progress in a checkpoint folder and writes each micro-batch with ``foreachBatch`` to
 ``<out>/batch_id=<n>`` in overwrite mode. A micro-batch replayed after a failure rewrites exactly its own
 folder, so a stop and restart at any point neither loses nor repeats rows. De-duplication state (bills,
-activity stamps) and the sessions of payers live in the state store and are checkpointed with the query.
+activity stamps) and the activity of payers live in the state store and are checkpointed with the query.
 
 The final views are aggregates over the written batches. Branches and employees are named there: a lookup table
 joined to the stream would be sent to every executor again for each batch. Batch tables stay the truth for any
@@ -15,10 +15,8 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.columns import branch_code, branch_label, collapse_spaces, is_timed
@@ -50,11 +48,11 @@ def _batch_writer(out_dir: str, extra=None):
     return write
 
 
-def _run(stream: DataFrame, writer, checkpoint: str) -> None:
+def _run(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
     spark = stream.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    q = (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.foreachBatch(writer).outputMode(output_mode).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -153,12 +151,14 @@ def late_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------------------ sessions
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, totals array<double>"
-SESSION_CHANGES = "vpa string, start_us bigint, end_us bigint, payments bigint, total double"
+SESSION_PARTS = "vpa string, slot_us bigint, start_us bigint, end_us bigint, payments bigint, total double"
 
 
 def join_sessions(sessions, gap: int) -> list[tuple]:
-    """Sessions (start, end, payments, total) with those no further apart than ``gap`` made one."""
+    """Sessions (start, end, payments, total) with those no further apart than ``gap`` made one.
+
+    This is the rule of ``sessions_view`` for the sessions of one payer held in memory.
+    """
     joined = []
     for start, end, payments, total in sorted(sessions):
         if joined and start - joined[-1][1] <= gap:
@@ -169,45 +169,38 @@ def join_sessions(sessions, gap: int) -> list[tuple]:
     return joined
 
 
-def _session_changes(gap: int):
-    """Update of one payer: the state holds the sessions, not the payments; the sessions that changed come out.
-
-    A late payment can join two sessions. The later one is then gone and comes out with 0 payments.
-    """
-    def update(key, chunks, state):
-        old = list(zip(*(list(column) for column in state.get))) if state.exists else []
-        now = old
-        for chunk in chunks:
-            now = join_sessions([*now, *((t, t, 1, a) for t, a in zip(chunk["paid_us"].tolist(), chunk["amount"].tolist()))], gap)
-        state.update(tuple(map(list, zip(*now))))
-        starts = {s[0] for s in now}
-        changes = [s for s in now if s not in set(old)] + [(s[0], s[1], 0, 0.0) for s in old if s[0] not in starts]
-        yield pd.DataFrame([(key[0], *s) for s in changes], columns=["vpa", "start_us", "end_us", "payments", "total"])
-    return update
-
-
 def sessions_stream(spark: SparkSession, landing: str, out_dir: str, checkpoint: str, schema: StructType | None = None,
                     max_files: int | None = None, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Payments per payer address as alert mails arrive; sessions close after twelve idle hours (exactly twelve stay in the session).
 
-    Sessions are the state of the stream, so no batch reads earlier payments. A mail that arrives twice counts once.
+    Time is cut into slots as long as the idle time, so a payer's payments in one slot always belong to one session. The state of the
+    stream is the first and last payment, count and total of each payer and slot: no batch reads earlier payments, and a late one
+    changes its own slot only. A mail that arrives twice counts once.
     """
+    paid_us = F.unix_micros(F.col("paid_at").cast("timestamp"))
     rows = (payments_frame(_source(spark, landing, schema, max_files)).where(F.col("kind") == PAYMENT)
             .dropDuplicates(["message_id"])
-            .select(F.lower(F.trim("counterparty_vpa")).alias("vpa"), F.unix_micros(F.col("paid_at").cast("timestamp")).alias("paid_us"), "amount"))
-    changes = rows.groupBy("vpa").applyInPandasWithState(
-        _session_changes(gap_seconds * 1_000_000), SESSION_CHANGES, SESSION_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(changes, _batch_writer(out_dir), checkpoint)
-    return sessions_view(spark, out_dir)
-
-
-def sessions_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest state of every session."""
-    written = spark.read.schema(SESSION_CHANGES + ", batch_id bigint").parquet(out_dir)
-    latest = written.groupBy("vpa", "start_us").agg(F.max_by(F.struct("end_us", "payments", "total"), "batch_id").alias("s"))
+            .select(F.lower(F.trim("counterparty_vpa")).alias("vpa"), paid_us.alias("paid_us"), "amount"))
+    slot = F.col("paid_us") - F.pmod("paid_us", F.lit(gap_seconds * 1_000_000))
+    parts = rows.groupBy("vpa", slot.alias("slot_us")).agg(
+        F.min("paid_us").alias("start_us"), F.max("paid_us").alias("end_us"), F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total"))
+    _run(parts, _batch_writer(out_dir), checkpoint, output_mode="update")
+    return sessions_view(spark, out_dir, gap_seconds)
+
+
+def sessions_view(spark: SparkSession, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Every session: the latest state of a payer's slots, joined where the next payment came in time."""
+    written = spark.read.schema(SESSION_PARTS + ", batch_id bigint").parquet(out_dir)
+    parts = written.groupBy("vpa", "slot_us").agg(      # payments are only ever added to a slot
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"), F.max("payments").alias("payments"),
+        F.max_by("total", "batch_id").alias("total"))
+    by_time = Window.partitionBy("vpa").orderBy("slot_us")
+    idle = F.col("start_us") - F.lag("end_us").over(by_time)
+    parts = parts.withColumn("opens", F.when(idle <= gap_seconds * 1_000_000, 0).otherwise(1))
     stamp = lambda us: F.timestamp_micros(us).cast("timestamp_ntz")
-    return latest.where("s.payments > 0").select("vpa", stamp("start_us").alias("session_start"), stamp("s.end_us").alias("session_end"),
-                                                 "s.payments", F.round("s.total", 2).alias("total"))
+    return parts.withColumn("session", F.sum("opens").over(by_time)).groupBy("vpa", "session").agg(
+        stamp(F.min("start_us")).alias("session_start"), stamp(F.max("end_us")).alias("session_end"),
+        F.sum("payments").alias("payments"), F.round(F.sum("total"), 2).alias("total")).drop("session")
 
 
 # ------------------------------------------------------------------------------------------ ingest

@@ -131,6 +131,37 @@ def test_a_late_payment_joins_two_sessions():
     assert jobs.join_sessions([(0, 10, 2, 5.0), (21, 40, 1, 1.0)], 10) == [(0, 10, 2, 5.0), (21, 40, 1, 1.0)]
 
 
+def test_sessions_are_kept_without_a_call_for_each_payer(spark, sf001, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(jobs, "_run", lambda stream, *args, **kwargs: stream.explain())
+    monkeypatch.setattr(jobs, "sessions_view", lambda *args: None)
+    landing = str(tmp_path / "in")
+    os.makedirs(landing)
+    jobs.sessions_stream(spark, landing, str(tmp_path / "out"), str(tmp_path / "ck"), read_table(spark, sf001, "pay_alerts").schema)
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
+def test_late_payments_join_sessions_across_slots(spark, sf001, tmp_path):
+    """Three batches of made-up payments, the latest ones first: a chain over days, gaps of exactly the idle time and one second more."""
+    landing, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    schema = read_table(spark, sf001, "pay_alerts").schema
+    hour, first = 3600, 1_717_200_000
+    seconds = {"chain@upi": [n * 11 * hour for n in range(9)], "exact@upi": [5, 5 + 12 * hour, 6 + 24 * hour], "old@upi": [-first - 7 * hour, -first + 4 * hour]}
+    payments = [(f"{vpa}-{i}", vpa, first + s, float(i + 1)) for vpa, all_s in seconds.items() for i, s in enumerate(all_s)]
+    for batch in (2, 1, 0):
+        rows = spark.createDataFrame([p for i, p in enumerate(payments) if i % 3 == batch], "message_id string, counterparty_vpa string, s long, amount double")
+        rows = rows.withColumn("status", F.lit("trashed")).withColumn("mail_at", F.timestamp_seconds("s").cast("timestamp_ntz"))
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema if f.name not in rows.columns]
+        rows.select("*", *missing).select(schema.names).coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.sessions_stream(spark, landing, out, ckpt, schema)
+    india = 5 * hour + hour // 2
+    expected = {(vpa, start + india, end + india, n, total) for vpa in seconds
+                for start, end, n, total in jobs.join_sessions([(s, s, 1, a) for _, v, s, a in payments if v == vpa], 12 * hour)}
+    epoch = lambda c: F.unix_seconds(F.col(c).cast("timestamp"))
+    assert {tuple(r) for r in got.select("vpa", epoch("session_start"), epoch("session_end"), "payments", "total").collect()} == expected
+    assert len(expected) == 4
+
+
 def test_payment_windows_total(spark, sf001, tmp_path):
     landing = str(tmp_path / "in")
     _land(sf001, "pay_alerts", [], "mail_at", landing, by_day=True)
