@@ -32,6 +32,24 @@ def test_odd_rows(spark, odd, fn, sql, key):
     assert_matches(fn(spark, odd), duck(odd, with_ledger(sql)), key, atol=0.011)
 
 
+def test_lines_of_each_person(spark, monkeypatch):
+    columns = "source_file string, row_no long, branch string, month string, patient string, biller string, fetcher string"
+    rows = [("a", 1, "X", "2025-01", "P", "Asha", "Asha"), ("a", 2, "X", "2025-01", "P", "Asha", "Ravi"),
+            ("a", 2, "X", "2025-01", "P", "Asha", "Ravi"), ("a", 3, "X", "2025-01", None, None, "Ravi"),
+            ("a", 4, "X", "2025-01", "Q", "Asha", None), ("a", 5, "X", "2025-01", "R", None, None),
+            ("a", 6, "X", None, "", "Asha", "Ravi")]
+    sales = spark.createDataFrame(rows, columns)
+    monkeypatch.setattr(staff, "_sales", lambda *_: sales)
+    assert {tuple(r) for r in staff.customers_served(spark, "").collect()} == {
+        ("Asha", "2025-01", 2, 4), ("Ravi", "2025-01", 1, 3), ("Asha", None, 1, 1), ("Ravi", None, 1, 1)}
+    assert {tuple(r) for r in staff.home_branch(spark, "").collect()} == {("Asha", "X", 5, 1.0), ("Ravi", "X", 4, 1.0)}
+
+
+def test_people_of_a_line_take_no_lambda_function(spark, sf001, capsys):
+    staff.customers_served(spark, sf001).explain()
+    assert "lambda" not in capsys.readouterr().out
+
+
 def test_windows_and_fetchers(spark, sf01):
     w = staff.employee_windows(spark, sf01).collect()
     assert w and all(r["start_h"] <= r["end_h"] for r in w)
