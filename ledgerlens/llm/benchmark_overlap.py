op10_benchmark_overlap: seeds of a text are hashed in generated code

Symptom: searching documents for benchmark passages took 434 CPU seconds per GB of documents, nearly all in the stage that computes the seeds.
Evidence: on 0.1 GB, reading and splitting the texts took 19 CPU seconds and the seeds about 80 more. Lambda functions built them word by word, outside the generated code, and hashed each word's text up to fifteen times.
Fix: each word is hashed once; the places of a text become rows, and their seeds are computed from the word hashes by plain expressions.
Effect: at 0.6 GB of input CPU 576 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3828 -> 1348 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 108 -> 43 s, peak JVM execution memory of a task 77 -> 77 MB; with hot keys, at 0.6 GB of input CPU 285 -> 213 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,14 +26,19 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != "")
 
 
-def _seeds(words: Column) -> Column:
-    """array<struct<place int, seed bigint>>: the seeds at each place of an array of words."""
-    def seeds_of(words: Column, number: int, mask: tuple[int, ...]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(words) - 1 - mask[-1]), lambda i: F.struct(
-            i.alias("place"), F.xxhash64(F.lit(number), *(F.get(words, i + o) for o in mask)).alias("seed")))
+def _seeds(texts: DataFrame, *keep: str) -> DataFrame:
+    """(*keep, place, seed): the seeds at each place of the array ``words``.
 
-    return let(words, lambda w: F.when(F.size(w) > max(mask[-1] for mask in SEEDS), F.concat(
-        *(seeds_of(w, k, mask) for k, mask in enumerate(SEEDS)))))
+    Places become rows before their words are hashed: a lambda function over the places would run outside the generated
+    code, which takes several times as long.
+    """
+    ends = [mask[-1] for mask in SEEDS]
+    hashed = texts.select(*keep, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    places = hashed.select("*", F.explode(F.when(F.size("hashes") > max(ends), F.sequence(
+        F.lit(0), F.size("hashes") - 1 - min(ends)))).alias("place"))
+    seeds = (F.when(F.col("place") + mask[-1] < F.size("hashes"), F.xxhash64(
+        F.lit(number), *(F.get("hashes", F.col("place") + o) for o in mask))) for number, mask in enumerate(SEEDS))
+    return places.select(*keep, "place", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -49,9 +54,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     items = materialize(benchmark.select(F.col(item_key).alias("item"), _words(F.col(item_text)).alias("item_words"))
                         .where("item_words is not null").distinct(), "benchmark-words")
     items = items.withColumn("item_row", F.xxhash64("item_words"))
-    item_seeds = materialize(items.select("item", "item_row", F.inline(_seeds(F.col("item_words")))).withColumnRenamed(
+    item_seeds = materialize(_seeds(items.withColumnRenamed("item_words", "words"), "item", "item_row").withColumnRenamed(
         "place", "item_place"), "benchmark-seeds")
-    seeds = texts.select("row", F.inline(_seeds(_words(F.col("text")))))
+    seeds = _seeds(texts.select("row", _words(F.col("text")).alias("words")), "row")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hits = seeds.join(item_seeds, "seed").select("row", "item_row", "item", (F.col("place") - F.col("item_place")).alias("shift"))

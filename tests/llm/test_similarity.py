@@ -132,6 +132,48 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert benchmark_overlap.without_benchmark(docs, items.where("false")).count() == 7
 
 
+def passages_by_hand(text, item):
+    """{(document_word, item_word, run_words, equal_words)} of a text and a benchmark item."""
+    doc, item = ([w for w in re.split(r"[\s!-/:-@\[-`{-~]+", (t or "").lower()) if w] for t in (text, item))
+    if min(len(doc), len(item)) < 6:
+        return set()
+    shifts = {p - q for mask in benchmark_overlap.SEEDS for p in range(len(doc) - mask[-1]) for q in range(len(item) - mask[-1])
+              if all(doc[p + o] == item[q + o] for o in mask)}
+    n, found = min(len(item), benchmark_overlap.RUN_WORDS), set()
+    for shift in shifts:
+        equal = [0 <= i + shift < len(doc) and doc[i + shift] == w for i, w in enumerate(item)]
+        most, start = max((sum(equal[i: i + n]), -i) for i in range(len(item) - n + 1))
+        if most >= benchmark_overlap.LEAST_EQUAL * n:
+            found.add((shift - start, -start, n, most))
+    return found
+
+
+def test_benchmark_passages_against_plain_python(spark):
+    rng = random.Random(5)
+    some = lambda least, most: " ".join(rng.choice(("the", "Fox", "jumps", "over,", "a", "dog")) for _ in range(rng.randint(least, most)))
+    items = [(k, some(4, 20)) for k in range(12)]
+    items += [(None, items[0][1]), (40, items[0][1]), items[1], (3, some(9, 9)), (50, None), (51, ""), (52, "  ...  ")]
+    docs = [(k, f" {some(0, 9)} {items[k % 12][1]} {some(0, 4)}") for k in range(20)] + [(k, some(1, 60)) for k in range(20, 60)]
+    docs += [docs[0], docs[0], (0, docs[1][1]), (None, docs[2][1]), (None, docs[3][1]), (70, None), (71, ""), (72, "?!"), (None, None)]
+    got = benchmark_overlap.benchmark_passages(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    expected = [(key, item, *found) for key, text in set(docs) for item, found in {
+        (item, found) for item, passage in items for found in passages_by_hand(text, passage)}]
+    order = lambda rows: sorted(rows, key=str)
+    assert len(expected) > 20 and order(tuple(r) for r in got.drop("row").collect()) == order(expected)
+
+
+def test_seeds_are_not_hashed_in_lambda_functions(spark, monkeypatch, capsys):
+    def explained(df, name):
+        df.explain()
+        return df
+
+    monkeypatch.setattr(benchmark_overlap, "materialize", explained)
+    docs = spark.createDataFrame([(1, "one two three four five six seven")], SCHEMA)
+    benchmark_overlap.benchmark_passages(docs, docs, item_key="doc_id")
+    plans = capsys.readouterr().out
+    assert "sequence(" in plans and not re.search(r"transform\(sequence\(", plans)
+
+
 def test_parity_bits_never_tell_more_changes_than_there_are():
     rng = np.random.default_rng(3)
     for size in (1, 40, 3000):
